@@ -37,12 +37,20 @@ def snapshot_path(table_path: str, number: int) -> str:
     return f"{table_path.rstrip('/')}/{SNAPSHOT_PREFIX}{number:08d}"
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest complete snapshot, or None for a new table."""
-    snaps = _snapshots(spark, table_path)
+def read_current(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete snapshot (numbered below ``before`` when given), or
+    None for a new table."""
+    snaps = [s for s in _snapshots(spark, table_path) if before is None or s < before]
     return spark.read.parquet(snapshot_path(table_path, snaps[-1])) if snaps else None
 
 
+def write_snapshot(df: DataFrame, table_path: str, number: int) -> str:
+    """Write ``df`` as snapshot ``number`` (replacing a partial or earlier attempt)."""
+    path = snapshot_path(table_path, number)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
 def write_next(df: DataFrame, table_path: str) -> str:
     """Write ``df`` as the next snapshot and return its path."""
     snaps = _snapshots(df.sparkSession, table_path)
