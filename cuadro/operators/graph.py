@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, group: Sequence[str] = (), max_rounds
     spark = edges.sparkSession
     shared_dir(spark)
     g = list(group)
-    sym = edges.select(*g, "src", "dst").unionByName(edges.select(*g, F.col("dst").alias("src"), F.col("src").alias("dst")))
+    edges = edges.select(*g, "src", "dst").checkpoint()
+    sym = edges.unionByName(edges.select(*g, F.col("dst").alias("src"), F.col("src").alias("dst")))
     sym = sym.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     nodes = edges.select(*g, F.col("src").alias("node")).unionByName(edges.select(*g, F.col("dst").alias("node"))).distinct()
     labels = nodes.withColumn("label", F.col("node")).checkpoint()

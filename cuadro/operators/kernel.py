@@ -50,7 +50,7 @@ def fit_rbf_svm(train: DataFrame, cols: Sequence[str], label_index: str, gamma:
     n = mapped.count()
     svc = LinearSVC(featuresCol="_z", labelCol="_y", regParam=1.0 / (c * max(n, 1)), maxIter=max_iter,
                     standardization=False)
-    model = OneVsRest(classifier=svc, featuresCol="_z", labelCol="_y").fit(mapped)
+    model = OneVsRest(classifier=svc, featuresCol="_z", labelCol="_y", parallelism=4).fit(mapped)
     mapped.unpersist()
     return fmap, model
 

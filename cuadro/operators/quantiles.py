@@ -8,10 +8,10 @@ Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one task.  Here the order statistics are found by narrowing instead: an
 approximate-quantile pass brackets each wanted rank between two values, an
 exact count verifies the bracket, and the pass repeats on the rows inside the
-bracket until few are left; only those are sorted, inside the executors.  Every
-pass is a distributed aggregate, so no task ever holds a whole column, and a
-value shared by a third of the rows resolves at once (its bracket collapses to
-one value).
+bracket until it holds few distinct values; those arrive as (value, count)
+pairs, aggregated in the executors.  Every pass is a distributed aggregate, so
+no task ever holds a whole column, and a value shared by a third of the rows
+costs one pair.
 """
 
 from __future__ import annotations
@@ -46,12 +46,17 @@ def _in_band() -> F.Column:
 
 def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_limit: int = SORT_LIMIT,
                      grid: int = GRID, accuracy: int = ACCURACY) -> dict[tuple[str, int], float]:
-    """The exact value at each 0-based rank of each named column of a (name, v) table."""
+    """The exact value at each 0-based rank of each named column of a (name, v) table.
+
+    Each round counts, per wanted rank, the values below its bracket and the
+    rows and distinct values inside it.  A bracket with at most ``sort_limit``
+    distinct values is resolved from its (value, count) pairs; a wider one is
+    narrowed with an approximate-quantile grid of its rows."""
     spark = values.sparkSession
     targets = []
     for name, ranks in wanted.items():
         for r in sorted(set(int(x) for x in ranks)):
-            targets.append({"tid": len(targets), "name": name, "rank": r, "lo": None, "hi": None})
+            targets.append({"tid": len(targets), "name": name, "rank": r, "lo": None, "hi": None, "last": None})
     result: dict[tuple[str, int], float] = {}
     open_targets = list(targets)
     for _ in range(64):
@@ -59,16 +64,18 @@ def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_l
             break
         tf = F.broadcast(_targets_frame(spark, open_targets))  # one row per wanted rank
         joined = values.join(tf, "name")
+        banded = F.when(_in_band(), F.col("v"))
         counts = {
             r["tid"]: r
             for r in joined.groupBy("tid").agg(
                 F.count_if(F.col("lo").isNotNull() & (F.col("v") < F.col("lo"))).alias("below"),
                 F.count_if(_in_band()).alias("band"),
-                F.min(F.when(_in_band(), F.col("v"))).alias("band_min"),
-                F.max(F.when(_in_band(), F.col("v"))).alias("band_max"),
+                F.count_distinct(banded).alias("distinct"),
+                F.min(banded).alias("band_min"),
+                F.max(banded).alias("band_max"),
             ).collect()
         }
-        to_sort, to_narrow, still_open = [], [], []
+        to_resolve, to_narrow, still_open = [], [], []
         for t in open_targets:
             c = counts.get(t["tid"])
             below, band = (c["below"], c["band"]) if c else (0, 0)
@@ -80,27 +87,32 @@ def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_l
                     t["hi"] = None
                 still_open.append(t)
                 continue
+            stalled = t["last"] is not None and c["distinct"] >= t["last"]
+            t["last"] = c["distinct"]
             if c["band_min"] == c["band_max"]:
                 result[(t["name"], t["rank"])] = float(c["band_min"])
-            elif band <= sort_limit:
+            elif c["distinct"] <= sort_limit or stalled:
                 t["offset"] = t["rank"] - below
-                to_sort.append(t)
+                to_resolve.append(t)
             else:
                 t["below"], t["band"] = below, band
                 to_narrow.append(t)
-        if to_sort:
-            rows = [(t["tid"], t["name"], t["lo"], t["hi"], t["offset"]) for t in to_sort]
-            sf = F.broadcast(spark.createDataFrame(rows, "tid int, name string, lo double, hi double, offset long"))
-            picked = (
-                values.join(sf, "name").where(_in_band())
-                .groupBy("tid", "offset")
-                .agg(F.sort_array(F.collect_list("v")).alias("vals"))
-                .select("tid", F.element_at("vals", (F.col("offset") + 1).cast("int")).alias("value"))
+        if to_resolve:
+            rf = F.broadcast(_targets_frame(spark, to_resolve))
+            pairs = (
+                values.join(rf, "name").where(_in_band())
+                .groupBy("tid", "v").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("tid").agg(F.sort_array(F.collect_list(F.struct("v", "n"))).alias("vn"))
                 .collect()
             )
-            by_tid = {r["tid"]: r["value"] for r in picked}
-            for t in to_sort:
-                result[(t["name"], t["rank"])] = float(by_tid[t["tid"]])
+            by_tid = {r["tid"]: r["vn"] for r in pairs}
+            for t in to_resolve:
+                seen = 0
+                for item in by_tid[t["tid"]]:
+                    seen += item["n"]
+                    if seen > t["offset"]:
+                        result[(t["name"], t["rank"])] = float(item["v"])
+                        break
         if to_narrow:
             probs = [i / grid for i in range(grid + 1)]
             nf = F.broadcast(_targets_frame(spark, to_narrow))

@@ -45,6 +45,8 @@ RULE_BAND_DROUGHT_COEF = 75_000
 
 TEST_SHARE = 0.3
 KNN_K = 5
+# Memory for the node statistics of one forest pass: more nodes per pass, fewer passes.
+FOREST_MEMORY_MB = 1024
 
 
 def plots(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +200,7 @@ def tree_regressor(spark: SparkSession, root: str) -> DataFrame:
 def forest_regressor(spark: SparkSession, root: str) -> DataFrame:
     """Random forest of 100 bootstrapped trees of depth at most 10."""
     return _regression(model_table(spark, root), RandomForestRegressor(
-        numTrees=100, maxDepth=10, seed=42, featureSubsetStrategy="all", bootstrap=True))
+        numTrees=100, maxDepth=10, seed=42, featureSubsetStrategy="all", bootstrap=True, maxMemoryInMB=FOREST_MEMORY_MB))
 
 
 def regression_comparison(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
@@ -209,7 +211,8 @@ def regression_comparison(spark: SparkSession, root: str, table_path: str | None
         _regression(mt, LinearRegression(solver="normal", regParam=0.0, standardization=False))
         .withColumn("model", F.lit("linear")),
         _regression(mt, DecisionTreeRegressor(maxDepth=4, seed=42)).withColumn("model", F.lit("tree")),
-        _regression(mt, RandomForestRegressor(numTrees=100, maxDepth=10, seed=42, featureSubsetStrategy="all"))
+        _regression(mt, RandomForestRegressor(numTrees=100, maxDepth=10, seed=42, featureSubsetStrategy="all",
+                                                  maxMemoryInMB=FOREST_MEMORY_MB))
         .withColumn("model", F.lit("forest")),
     ]
     allp = preds[0].unionByName(preds[1]).unionByName(preds[2])
@@ -279,7 +282,8 @@ def forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Random forest of 100 Gini trees of depth at most 10, sqrt features per split."""
     data, labels = _indexed(model_table(spark, root))
     model = RandomForestClassifier(labelCol="band_idx", numTrees=100, maxDepth=10, seed=42,
-                                   featureSubsetStrategy="sqrt", impurity="gini").fit(data.where(F.col("part") == "train"))
+                                   featureSubsetStrategy="sqrt", impurity="gini",
+                                   maxMemoryInMB=FOREST_MEMORY_MB).fit(data.where(F.col("part") == "train"))
     out = model.transform(data.where(F.col("part") == "test"))
     pred = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
     return out.select(KEY, F.col("band").alias("actual"), pred.alias("predicted"))
