@@ -2,9 +2,9 @@
 
 Every node starts with its own id as label; each round a node takes the
 smallest label among itself and its neighbours, then jumps to its label's
-label.  Rounds are joins and grouped minima; the label table is checkpointed
-to the shared folder every round, so lineage stays short and a lost executor
-only recomputes one round.  Components end up labelled by their smallest id.
+label.  Rounds are joins and grouped minima; the label table is written to the
+shared folder every round (:class:`cuadro.operators.tables.Rounds`), so lineage
+stays short and a lost executor only recomputes one round.  Components end up labelled by their smallest id.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadro.session import shared_dir
+from cuadro.operators.tables import Rounds
 
 
 def connected_components(edges: DataFrame, group: Sequence[str] = (), max_rounds: int = 200) -> DataFrame:
@@ -23,13 +23,13 @@ def connected_components(edges: DataFrame, group: Sequence[str] = (), max_rounds
     ``group`` columns split the graph into independent graphs.  Self-loops add
     isolated nodes."""
     spark = edges.sparkSession
-    shared_dir(spark)
     g = list(group)
-    edges = edges.select(*g, "src", "dst").checkpoint()
+    rounds = Rounds(spark, "components")
+    edges = Rounds(spark, "component_edges").save(edges.select(*g, "src", "dst"))
     sym = edges.unionByName(edges.select(*g, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    sym = sym.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    sym = Rounds(spark, "component_links").save(sym.where(F.col("src") != F.col("dst")).distinct())
     nodes = edges.select(*g, F.col("src").alias("node")).unionByName(edges.select(*g, F.col("dst").alias("node"))).distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint()
+    labels = rounds.save(nodes.withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         offers = (sym.join(labels.withColumnRenamed("node", "src"), [*g, "src"])
                   .groupBy(*g, F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
@@ -37,8 +37,8 @@ def connected_components(edges: DataFrame, group: Sequence[str] = (), max_rounds
                    .select(*g, "node", F.least("label", F.coalesce("offer", "label")).alias("label")))
         jumped = (stepped.alias("a")
                   .join(stepped.select(*g, F.col("node").alias("label"), F.col("label").alias("hop")), [*g, "label"], "left")
-                  .select(*g, "node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-                  .checkpoint())
+                  .select(*g, "node", F.least("label", F.coalesce("hop", "label")).alias("label")))
+        jumped = rounds.save(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), [*g, "node"]).where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped

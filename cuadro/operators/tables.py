@@ -69,3 +69,25 @@ def merge_latest(spark: SparkSession, table_path: str, new_rows: DataFrame, key:
     merged = latest_per_key(combined, key, time_col, columns=new_rows.columns)
     path = write_next(merged.select(*new_rows.columns), table_path)
     return spark.read.parquet(path)
+
+
+class Rounds:
+    """Materialize the state of an iterative job once per round.
+
+    Each round's table is written as Parquet to one of two folders under the
+    shared folder (alternating, so a round never overwrites what it reads) and
+    read back: lineage and size estimates both restart from the files, and a
+    lost executor recomputes at most one round."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        from cuadro.session import new_work_path
+
+        self.spark = spark
+        self.base = new_work_path(spark, name)
+        self.round = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.base}/r{self.round % 2}"
+        self.round += 1
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)

@@ -257,3 +257,48 @@ def test_latest_per_key_and_duplicates(spark):
     assert latest == {"a": "y", "b": None, "c": "w"}
     dup = {r["id"]: (r["n_rows"], r["n_versions"]) for r in dedupe.duplicate_keys(df, "id", "t").collect()}
     assert dup == {"a": (3, 2), "b": (2, 2)}
+
+
+def test_ward_heights_fixture_and_total_sum_of_squares(spark):
+    from cuadro.operators.hierarchy import cut_rows, ward_tree
+
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([0, 1, 10, 12])], "id long, x double")
+    tree, leaves = ward_tree(df, "id", ["x"])
+    heights = [h for _, _, h, _ in tree.merges]
+    assert heights == pytest.approx([1.0, 2.0, 14.849242], abs=1e-6)
+    assert sum(h * h for h in heights) / 2 == pytest.approx(112.75)
+    got = {r["id"]: r["cluster"] for r in cut_rows(leaves, tree, 2).collect()}
+    assert got == {0: 0, 1: 0, 2: 1, 3: 1}
+
+
+def test_ward_heights_never_fall(spark):
+    from cuadro.operators.hierarchy import ward_tree
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(150, 3))
+    df = spark.createDataFrame([(i, *map(float, x[i])) for i in range(150)], "id long, a double, b double, c double")
+    tree, _ = ward_tree(df, "id", ["a", "b", "c"], max_leaves=40)
+    heights = [h for _, _, h, _ in tree.merges]
+    assert all(b >= a - 1e-9 for a, b in zip(heights, heights[1:]))
+    assert tree.merges[-1][3] == 150
+
+
+def test_tsne_affinities_reach_the_perplexity_and_sum_to_one(spark):
+    import pandas as pd
+
+    from cuadro.operators.manifold import _calibrate, affinities, tsne
+
+    rng = np.random.default_rng(9)
+    d2 = rng.uniform(0.1, 5.0, (6, 15))
+    batch = pd.DataFrame({"qid": np.arange(6), "rids": [np.arange(15) + 100] * 6, "d2": list(d2)})
+    out = next(_calibrate(iter([batch]), 5.0, "long"))
+    for i in range(6):
+        p = out[out["i"] == i]["p"].to_numpy()
+        assert p.sum() == pytest.approx(1.0)
+        assert math.exp(-(p * np.log(p)).sum()) == pytest.approx(5.0, rel=1e-6)
+    x = np.concatenate([rng.normal(c, 0.5, (20, 3)) for c in ([0, 0, 0], [12, 0, 0])])
+    pts = spark.createDataFrame([(i, x[i].tolist()) for i in range(40)], "id long, features array<double>")
+    p = affinities(pts, "id", 5.0).toPandas()
+    assert p["p"].sum() == pytest.approx(1.0, abs=1e-9) and (p["i"] != p["j"]).all()
+    layout = tsne(pts, "id", perplexity=5.0, n_iter=3, exaggeration_iter=2).toPandas()
+    assert len(layout) == 40 and np.isfinite(layout[["x", "y"]].to_numpy()).all()
