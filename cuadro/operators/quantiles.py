@@ -49,9 +49,10 @@ def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_l
     """The exact value at each 0-based rank of each named column of a (name, v) table.
 
     Each round counts, per wanted rank, the values below its bracket and the
-    rows and distinct values inside it.  A bracket with at most ``sort_limit``
-    distinct values is resolved from its (value, count) pairs; a wider one is
-    narrowed with an approximate-quantile grid of its rows."""
+    rows and (approximately) the distinct values inside it.  A bracket with few
+    distinct values is resolved from its exact (value, count) pairs; a wider
+    one is narrowed with an approximate-quantile grid of its rows.  The
+    distinct estimate only routes the work; results are exact either way."""
     spark = values.sparkSession
     targets = []
     for name, ranks in wanted.items():
@@ -70,7 +71,7 @@ def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_l
             for r in joined.groupBy("tid").agg(
                 F.count_if(F.col("lo").isNotNull() & (F.col("v") < F.col("lo"))).alias("below"),
                 F.count_if(_in_band()).alias("band"),
-                F.count_distinct(banded).alias("distinct"),
+                F.approx_count_distinct(banded, 0.05).alias("distinct"),
                 F.min(banded).alias("band_min"),
                 F.max(banded).alias("band_max"),
             ).collect()
@@ -91,7 +92,7 @@ def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_l
             t["last"] = c["distinct"]
             if c["band_min"] == c["band_max"]:
                 result[(t["name"], t["rank"])] = float(c["band_min"])
-            elif c["distinct"] <= sort_limit or stalled:
+            elif c["distinct"] <= sort_limit // 2 or stalled:
                 t["offset"] = t["rank"] - below
                 to_resolve.append(t)
             else:
@@ -107,12 +108,7 @@ def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_l
             )
             by_tid = {r["tid"]: r["vn"] for r in pairs}
             for t in to_resolve:
-                seen = 0
-                for item in by_tid[t["tid"]]:
-                    seen += item["n"]
-                    if seen > t["offset"]:
-                        result[(t["name"], t["rank"])] = float(item["v"])
-                        break
+                result[(t["name"], t["rank"])] = _pick(by_tid[t["tid"]], t["offset"])
         if to_narrow:
             probs = [i / grid for i in range(grid + 1)]
             nf = F.broadcast(_targets_frame(spark, to_narrow))
@@ -134,14 +130,29 @@ def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_l
     return result
 
 
+def _pick(pairs, rank: int) -> float:
+    seen = 0
+    for item in pairs:
+        seen += item["n"]
+        if seen > rank:
+            return float(item["v"])
+    raise ValueError("rank beyond the values")
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    values: DataFrame | None = None) -> dict[str, dict[float, float | None]]:
+                    values: DataFrame | None = None, sort_limit: int = SORT_LIMIT) -> dict[str, dict[float, float | None]]:
     """{column: {p: quantile}} with linear interpolation at (m - 1) * p.
 
-    A column with no values gets None.  ``values`` may pass a prepared
-    (name, v) table (e.g. with imputed values) instead of reading ``df``."""
+    One aggregate gives each column's count and approximate number of distinct
+    values; a column with few distinct values is resolved from its (value,
+    count) pairs in one more aggregate, the others by :func:`order_statistics`.
+    A column with no values gets None.  ``values`` may pass a prepared (name, v)
+    table (e.g. with imputed values) instead of reading ``df``."""
     values = long_values(df, cols) if values is None else values
-    counts = {r["name"]: r["m"] for r in values.groupBy("name").agg(F.count("*").alias("m")).collect()}
+    stats_rows = values.groupBy("name").agg(
+        F.count(F.lit(1)).alias("m"), F.approx_count_distinct("v", 0.05).alias("d")).collect()
+    counts = {r["name"]: r["m"] for r in stats_rows}
+    few = sorted(r["name"] for r in stats_rows if r["d"] <= sort_limit // 2)
     wanted: dict[str, set[int]] = {}
     for c in cols:
         m = counts.get(c, 0)
@@ -150,7 +161,16 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         for p in probs:
             pos = (m - 1) * p
             wanted.setdefault(c, set()).update({math.floor(pos), math.ceil(pos)})
-    stats = order_statistics(values, wanted) if wanted else {}
+    stats: dict[tuple[str, int], float] = {}
+    if few:
+        pairs = (values.where(F.col("name").isin(few)).groupBy("name", "v").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("name").agg(F.sort_array(F.collect_list(F.struct("v", "n"))).alias("vn")).collect())
+        for r in pairs:
+            for rank in wanted.get(r["name"], ()):
+                stats[(r["name"], rank)] = _pick(r["vn"], rank)
+    rest = {c: ranks for c, ranks in wanted.items() if c not in few}
+    if rest:
+        stats.update(order_statistics(values, rest))
     out: dict[str, dict[float, float | None]] = {}
     for c in cols:
         m = counts.get(c, 0)
