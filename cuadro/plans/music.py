@@ -22,7 +22,7 @@ from cuadro.operators.hierarchy import cut_rows, merges_table, ward_tree
 from cuadro.operators.manifold import tsne
 from cuadro.operators.neighbors import nearest
 from cuadro.operators.ordering import row_index
-from cuadro.session import new_work_path
+from cuadro.session import new_work_path, shared_dir
 from cuadro.sources.tables import read_table, write_parquet
 
 TABLE = "music_taste"
@@ -354,6 +354,7 @@ def tsne_map(spark: SparkSession, root: str, perplexity: float = TSNE_PERPLEXITI
 
 def tsne_sweep(spark: SparkSession, root: str, steps: int = TSNE_STEPS) -> DataFrame:
     """t-SNE layouts for perplexities 6, 1 and 3 from one shared neighbour table."""
+    shared_dir(spark)
     std, points = _tsne_points(spark, root)
     points = points.persist()
     k = int(max(3 * p for p in TSNE_PERPLEXITIES))
