@@ -10,6 +10,7 @@ total per file.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Sequence
 from functools import lru_cache
@@ -21,28 +22,44 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadro.llm.batches import WordCache, map_texts, slices
+from cuadro.llm.bpe import byte_letters
 
 END_ID = 1
 STRIPE_BYTES = 16 << 20
 
 
+#: Chunks of a text.  A word of Latin letters is one of its own before a blank,
+#: line end, comma or full stop; all else is cut at spaces only.
+CHUNKS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ ,.\n])|[^ ]+")
+
+
 class ChunkEncoder:
-    """Encodes texts with the ``tokenizers`` library, one space-separated chunk
-    at a time.
+    """Encodes texts with the ``tokenizers`` library, one chunk at a time.
 
-    The tokenizer's words never span a space, so the ids of the chunks in order
-    are the ids of the text; chunks seen lately are not encoded again."""
+    The tokenizer's words never span two chunks, so the ids of the chunks in
+    order are the ids of the text; chunks seen lately are not encoded again."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.ids = WordCache(lambda chunk: np.array(
-            self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.int32).tobytes())
+        self.tokenizer, self.letters = Tokenizer.from_str(spec), byte_letters()
+        self.model = self.tokenizer.model
+        self.ids = WordCache(self.encode_chunk, most=300_000)
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        """A word of Latin letters goes to the model as the tokenizer would pass
+        it on: in lower case and byte letters."""
+        if chunk.isalpha() and max(chunk) < "\u0100":
+            if not chunk.islower():
+                return self.ids[chunk.lower()]
+            if not chunk.isascii():
+                chunk = "".join(map(self.letters.__getitem__, chunk.encode()))
+            return np.array([t.id for t in self.model.tokenize(chunk)], np.int32).tobytes()
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.int32).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.ids.__getitem__, text.split(" ")))
+        return b"".join(map(self.ids.__getitem__, CHUNKS.findall(text)))
 
 
 @lru_cache(maxsize=2)
