@@ -24,10 +24,12 @@ from __future__ import annotations
 
 import math
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,10 @@ PERCENT = 75
 #: Of the shingles that hash lowest, those beyond the least number that must
 #: hold a common one: one in so many.
 EXTRA = 10
+#: Parts of the hash range for which shared shingles are counted.
+PARTS = 16
 DOCS_PER_BATCH = 4096
-SEEDS_PER_BUCKET = 1_000_000
+SEEDS_PER_BUCKET = 250_000
 SHARED_HERE = 0xFFFF
 _FACTOR, _MIX_1, _MIX_2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -82,11 +86,13 @@ def seed_count(size: int, percent: int = PERCENT) -> int:
 
 def _scan(docs: DataFrame, buckets: int, percent: int, width: int) -> DataFrame:
     """Rows of two kinds.  For each document: its shingle count, a hash of its
-    set, and how many of its seeds another set of the same batch has.  For each
-    batch and bucket: the seeds and the sets they are from."""
+    set, its place among all documents, and how many of its seeds another set of
+    the same batch has.  For each batch and bucket: the seeds and the places of
+    the documents in the batch that they are from."""
 
     def work(batches):
-        for part in slices(batches, DOCS_PER_BATCH):
+        task = TaskContext.get().partitionId() << 32
+        for first_place, part in zip(count(task, DOCS_PER_BATCH), slices(batches, DOCS_PER_BATCH)):
             ids = part.column("doc_id")
             sizes, sets, seeds, owners = [], [], [], []
             seen: dict[int, int] = {}
@@ -113,22 +119,17 @@ def _scan(docs: DataFrame, buckets: int, percent: int, width: int) -> DataFrame:
                 order = np.argsort(bucket, kind="stable")
                 bucket, seed, owner = bucket[order], seed[order].astype(np.uint32), owner[order]
                 cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
-                keys, blobs = np.array(sets), []
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    used, place = np.unique(owner[a:b], return_inverse=True)
-                    own = np.where(used == SHARED_HERE, 0, keys[np.minimum(used, n - 1)])
-                    blobs.append((int(bucket[a]), seed[a:b].tobytes(), place.astype(np.uint16).tobytes(),
-                                  own.astype(np.int64).tobytes(), bool(used[-1] == SHARED_HERE)))
-                yield _batch(len(blobs), dict(zip(("bucket", "seeds", "places", "owners", "has_shared"), zip(*blobs))))
-            yield _batch(n, rows | {"shared": pa.array(shared)})
+                blobs = [(int(bucket[a]), first_place, seed[a:b].tobytes(), owner[a:b].tobytes())
+                         for a, b in zip(cuts[:-1], cuts[1:])]
+                yield _batch(len(blobs), dict(zip(("bucket", "place", "seeds", "owners"), zip(*blobs))))
+            yield _batch(n, rows | {"shared": pa.array(shared), "place": pa.array(range(first_place, first_place + n))})
 
     return map_texts(docs, work, ", ".join(f"{f.name} {_SQL[f.type]}" for f in _SCHEMA))
 
 
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("set_key", pa.int64()), ("shared", pa.int64()),
-                     ("bucket", pa.int32()), ("seeds", pa.binary()), ("places", pa.binary()),
-                     ("owners", pa.binary()), ("has_shared", pa.bool_())])
-_SQL = {pa.int64(): "bigint", pa.int32(): "int", pa.binary(): "binary", pa.bool_(): "boolean"}
+                     ("place", pa.int64()), ("bucket", pa.int32()), ("seeds", pa.binary()), ("owners", pa.binary())])
+_SQL = {pa.int64(): "bigint", pa.int32(): "int", pa.binary(): "binary"}
 
 
 def _batch(rows: int, columns: dict) -> pa.RecordBatch:
@@ -138,21 +139,20 @@ def _batch(rows: int, columns: dict) -> pa.RecordBatch:
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    """For one bucket: per set, how many of its seeds another batch's sets have."""
-    seeds, owners, certain = [], [], []
-    for row in table.to_pylist():
-        place, own = np.frombuffer(row["places"], np.uint16), np.frombuffer(row["owners"], np.int64)
-        seeds.append(np.frombuffer(row["seeds"], np.uint32))
-        owners.append(own[place])
-        certain.append((place == len(own) - 1) & row["has_shared"])
-    seed, owner, certain = map(np.concatenate, (seeds, owners, certain))
+    """For one bucket: per document, how many of its seeds other batches have."""
+    places = table.column("place").to_pylist()
+    seeds = [np.frombuffer(x, np.uint32) for x in table.column("seeds").to_pylist()]
+    owners = np.concatenate([np.frombuffer(x, np.uint16) for x in table.column("owners").to_pylist()])
+    place = np.repeat(np.array(places), list(map(len, seeds))) + owners
+    seed = np.concatenate(seeds)
     order = np.argsort(seed, kind="stable")
-    seed, owner, certain = seed[order], owner[order], certain[order]
-    first = np.flatnonzero(np.r_[True, seed[1:] != seed[:-1]])
-    mixed = (np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)) | np.logical_or.reduceat(certain, first)
-    counted = np.repeat(mixed, np.diff(np.r_[first, len(seed)])) & ~certain
-    keys, counts = np.unique(owner[counted], return_counts=True)
-    return pa.table({"set_key": pa.array(keys), "shared": pa.array(counts.astype(np.int64))})
+    first = np.flatnonzero(np.r_[True, np.diff(seed[order]) != 0])
+    often = np.diff(np.r_[first, len(seed)])
+    # A batch sends each seed once.  What several of its documents have is counted there.
+    here = owners[order] == SHARED_HERE
+    counted = (np.repeat(often > 1, often)) & ~here
+    keys, counts = np.unique(place[order][counted], return_counts=True)
+    return pa.table({"place": pa.array(keys), "elsewhere": pa.array(counts.astype(np.int64))})
 
 
 class _Store:
@@ -168,15 +168,23 @@ class _Store:
 
 
 def _seats(sets: DataFrame, percent: int, store: _Store) -> DataFrame:
-    """(region, node): for each set its rarest shingles, as many as must hold one
-    that a partner has among its own, without those that no other set has."""
+    """(region, node, size, first, shared): for each set its rarest shingles, as
+    many as must hold one that a partner has among its own, without those that no
+    other set has.  ``first`` marks those that suffice for partners of the same
+    size or larger.  ``shared`` counts, by part of the hash range, the shingles
+    that some other set has."""
     posts = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("region"))
     common = store.save(posts.groupBy("region").agg(F.count("*").alias("sets")).where("sets > 1"))
     ranked = (posts.join(common, "region").groupBy("node", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("sets", "region"))).alias("rare")))
+              .agg(F.sort_array(F.collect_list(F.struct("sets", "region"))).alias("rare"),
+                   F.array(*(F.count_if(F.pmod("region", F.lit(PARTS)) == k).cast("int") for k in range(PARTS))).alias("shared")))
     overlap = F.ceil(F.col("size") * percent / 100)
     keep = F.size("rare") - overlap + 1
-    return ranked.where(keep > 0).select("node", F.explode(F.slice("rare", 1, keep.cast("int"))["region"]).alias("region"))
+    kept = ranked.where(keep > 0).select(
+        "node", "size", "shared", F.size("rare").alias("rare"),
+        F.posexplode(F.slice("rare", 1, keep.cast("int"))["region"]).alias("place", "region"))
+    overlap_with_larger = F.ceil(F.col("size") * 2 * percent / (100 + percent))
+    return kept.select("region", "node", "size", (F.col("place") <= F.col("rare") - overlap_with_larger).alias("first"), "shared")
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -196,9 +204,9 @@ def _links(sets: DataFrame, percent: int, store: _Store) -> DataFrame | None:
     seats = store.save(_seats(sets, percent, store))
     # Regions with the same documents are one region.
     regions = (seats.groupBy("region").agg(
-        F.count("*").alias("n"), F.min("node").alias("pivot"), F.max("node").alias("last"),
+        F.count("*").alias("n"), F.min("node").alias("pivot"), F.max("node").alias("last"), F.max("first").alias("open"),
         F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"))
-        .where("pivot < last").groupBy("n", "pivot", "a", "b").agg(F.min("region").alias("region")))
+        .where("pivot < last AND open").groupBy("n", "pivot", "a", "b").agg(F.min("region").alias("region")))
     seats = store.save(seats.join(store.save(regions.select("region", "pivot")), "region").where("node <> pivot"))
     measured = store.save(_distances(seats.select("node", "pivot").distinct(), sets))
     links = measured.where(linked).select(F.col("node").alias("src"), F.col("pivot").alias("dst"))
@@ -206,7 +214,13 @@ def _links(sets: DataFrame, percent: int, store: _Store) -> DataFrame | None:
     # The small term keeps distances of exactly one ring width on one side.
     ring = F.floor((1 - F.col("common") / F.col("joint")) * 100 / max(1, 100 - percent) + 1e-9)
     # The pivots have met all of their region and leave it.
-    seats = seats.join(measured, ["node", "pivot"]).select("region", "node", ring.cast("int").alias("ring"))
+    seats = seats.join(measured, ["node", "pivot"]).select(
+        "region", "node", "size", "first", "shared", ring.cast("int").alias("ring"))
+    # In no part do two sets have more in common than either shares with any other.
+    most = sum(F.least(F.col("shared")[k], F.col("pivot_shared")[k]) for k in range(PARTS))
+    smaller_first = (F.col("first") | (F.col("size") > F.col("pivot_size"))) & (
+        F.col("pivot_first") | (F.col("pivot_size") > F.col("size")))
+    possible = smaller_first & (most * 100 >= (F.col("size") + F.col("pivot_size") - most) * percent)
     found, pivots = [links], 1
     while True:
         pivots *= 2
@@ -214,18 +228,20 @@ def _links(sets: DataFrame, percent: int, store: _Store) -> DataFrame | None:
         members = store.save(seats.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
         open_regions = store.save(members.groupBy("region").agg(
             F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min(F.struct(F.xxhash64("node", "region"), "node"))["node"].alias("first"))
-            .where("low < high").select("region", "n", "first"))
+            F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("next"))
+            .where("low < high").select("region", "n", "next"))
         if open_regions.isEmpty():
             return _union(found)
         members = store.save(members.join(open_regions, "region").withColumn(
-            "chosen", (F.col("node") == F.col("first"))
-            | (F.pmod(F.xxhash64("node", "region"), F.lit(1 << 30)) < F.lit(pivots * float(1 << 30)) / F.col("n")))
-            .drop("n", "first"))
+            "chosen", (F.col("node") == F.col("next"))
+            | (F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < F.lit(pivots * float(1 << 30)) / F.col("n")))
+            .drop("n", "next"))
         chosen = members.where("chosen").select(
             "region", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"),
+            F.col("size").alias("pivot_size"), F.col("first").alias("pivot_first"),
+            F.col("shared").alias("pivot_shared"),
             F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1)).alias("ring"))
-        pairs = (members.join(chosen, ["region", "ring"]).where("label <> pivot_label")
+        pairs = (members.join(chosen, ["region", "ring"]).where((F.col("label") != F.col("pivot_label")) & possible)
                  .select("node", "pivot").distinct())
         new = store.save(_distances(pairs, sets).where(linked).select(F.col("node").alias("src"), F.col("pivot").alias("dst")))
         found.append(new)
@@ -234,7 +250,7 @@ def _links(sets: DataFrame, percent: int, store: _Store) -> DataFrame | None:
         offers = (new.join(known.select(F.col("node").alias("dst"), "label"), "dst").groupBy(F.col("src").alias("node"))
                   .agg(F.min("label").alias("label")))
         labels = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        seats = members.where(~F.col("chosen")).select("region", "node", "ring")
+        seats = members.where(~F.col("chosen")).select("region", "node", "size", "first", "shared", "ring")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -259,17 +275,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
     seeds = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # About one seed in 20 bytes of text.
     scanned = store.save(_scan(named, max(1, math.ceil(seeds / 20 / SEEDS_PER_BUCKET)), percent, width))
-    rows = scanned.where("size IS NOT NULL").select("doc_id", "size", "set_key", "shared")
-    classes = (rows.where("size > 0 AND doc_id IS NOT NULL").groupBy("set_key", "size")
-               .agg(F.min("doc_id").alias("node"), F.sum("shared").alias("here")))
-    elsewhere = (scanned.where("bucket IS NOT NULL").select("bucket", "seeds", "places", "owners", "has_shared")
-                 .groupBy("bucket").applyInArrow(_count_shared, "set_key bigint, shared bigint")
-                 .groupBy("set_key").agg(F.sum("shared").alias("elsewhere")))
-    overlap = F.ceil(F.col("size") * percent / 100)
+    rows = scanned.where("size IS NOT NULL").select("doc_id", "size", "set_key", "shared", "place")
+    elsewhere = (scanned.where("bucket IS NOT NULL").select("bucket", "place", "seeds", "owners")
+                 .groupBy("bucket").applyInArrow(_count_shared, "place bigint, elsewhere bigint")
+                 .groupBy("place").agg(F.sum("elsewhere").alias("elsewhere")))
     # Any partner has one in EXTRA of the shared shingles among its own seeds.
-    classes = store.save(classes.join(elsewhere, "set_key", "left").select(
-        "set_key", "size", "node",
-        (F.col("here") + F.coalesce("elsewhere", F.lit(0)) >= F.ceil(overlap / EXTRA)).alias("open")))
+    # The first of equal sets in a batch counts for all; copies in several
+    # batches count as shared, which keeps a document too many at worst.
+    enough = F.col("shared") + F.coalesce("elsewhere", F.lit(0)) >= F.ceil(F.ceil(F.col("size") * percent / 100) / EXTRA)
+    classes = store.save(rows.where("size > 0 AND doc_id IS NOT NULL").join(elsewhere, "place", "left")
+                         .groupBy("set_key", "size").agg(F.min("doc_id").alias("node"), F.max(enough).alias("open")))
 
     def sets_of(batches):
         for part in slices(batches):
