@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -20,11 +21,28 @@ import regex
 from pyspark.sql import DataFrame
 
 from cuadro.llm.batches import WordCache, map_texts, slices
+#: A merge rule is its rank and the new id in one number.
+ID_LIMIT, NO_RULE = 1 << 32, 1 << 62
 
-#: How byte-level tokenizers split text into words before merging.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+
+def _words(engine, letter: str, number: str, blank: str):
+    """How byte-level tokenizers split text into words before merging, given the
+    character classes."""
+    return engine.compile(rf" ?[{letter}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{number}]+| ?[^{blank}{letter}{number}]+"
+                          rf"|[{blank}]+(?![^{blank}])|[{blank}]+")
+
+
+WORDS = _words(regex, r"\p{L}", r"\p{N}", r"\p{White_Space}")
+#: The same for texts in Latin-1, for which the standard library is faster.
+LATIN_WORDS = _words(re, "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0")
+
+
+def split_words(text: str) -> list[str]:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return WORDS.findall(text)
+    return LATIN_WORDS.findall(text)
 
 
 def byte_letters() -> dict[int, str]:
@@ -62,31 +80,26 @@ class BytePairCodec:
         self.special = {t["content"]: t["id"] for t in known.get("added_tokens", [])}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in known["model"]["merges"]]
         merges = [(as_bytes(u), as_bytes(v)) for u, v in pairs]
-        self.rules = {(vocab[u], vocab[v]): (rank, vocab[u + v]) for rank, (u, v) in enumerate(merges)}
+        self.rules = {(vocab[u], vocab[v]): rank * ID_LIMIT + vocab[u + v] for rank, (u, v) in enumerate(merges)}
         self.single = [vocab[bytes([b])] for b in range(256)]
         self.bytes_of = {i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
         self.lookahead = lookahead(merges)
         self.window = 2 * self.lookahead + 2 * max(map(len, vocab))
-        self.packed = WordCache(lambda word: array("I", self.word_ids(word.encode())).tobytes())
+        self.packed = WordCache(lambda word: array("I", self.word_ids(word.encode())).tobytes(), most=250_000)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def merge(self, text: bytes) -> list[int]:
         """Apply the merge list to ``text``: best-ranked pair first, left to right."""
-        ids, rules = [self.single[b] for b in text], self.rules
-        while len(ids) > 1:
-            found = [rule for pair in zip(ids, ids[1:]) if (rule := rules.get(pair))]
-            if not found:
-                break
-            best = min(found)
-            merged, at, last = [], 0, len(ids) - 1
-            while at <= last:
-                if at < last and rules.get((ids[at], ids[at + 1])) == best:
-                    merged.append(best[1])
-                    at += 2
-                else:
-                    merged.append(ids[at])
-                    at += 1
-            ids = merged
+        ids, rule = [self.single[b] for b in text], self.rules.get
+        ranks = [rule(pair, NO_RULE) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < NO_RULE:
+            k = ranks.index(best)
+            ids[k:k + 2] = [best % ID_LIMIT]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rule((ids[k - 1], ids[k]), NO_RULE)
+            if k < len(ranks):
+                ranks[k] = rule((ids[k], ids[k + 1]), NO_RULE)
         return ids
 
     def word_ids(self, word: bytes) -> Iterator[int]:
@@ -107,7 +120,7 @@ class BytePairCodec:
         parts = self.cut.split(text) if self.cut and any(t in text for t in self.special) else [text]
         return b"".join(
             array("I", [self.special[part]]).tobytes() if k % 2
-            else b"".join(map(self.packed.__getitem__, WORDS.findall(part)))
+            else b"".join(map(self.packed.__getitem__, split_words(part)))
             for k, part in enumerate(parts))
 
     def decode(self, packed: bytes, step: int = 1 << 16) -> str:

@@ -43,6 +43,12 @@ def test_byte_ids_of_any_text(text):
     check_bytes(text)
 
 
+@settings(max_examples=600, deadline=None)
+@given(st.text(alphabet=st.characters(max_codepoint=255), max_size=30))
+def test_byte_ids_of_latin_text(text):
+    check_bytes(text)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text(alphabet="aehinorst", min_size=600, max_size=1500))
 def test_long_words_are_encoded_in_windows(word):
