@@ -58,4 +58,5 @@ def is_integer_text(c: Column | str) -> Column:
 def is_decimal_text(c: Column | str) -> Column:
     """True when the text is a finite decimal number."""
     c = _col(c)
-    return c.rlike(DECIMAL_PATTERN) & F.trim(c).try_cast("double").isNotNull()
+    number = F.trim(c).try_cast("double")
+    return c.rlike(DECIMAL_PATTERN) & number.isNotNull() & (F.abs(number) < float("inf"))

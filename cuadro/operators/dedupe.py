@@ -40,8 +40,13 @@ def latest_per_key(df: DataFrame, key: str, time_col: str, columns: Sequence[str
     aggregates partially in every task."""
     columns = [c for c in (columns or df.columns) if c not in (key,)]
     rest = [c for c in columns if c != time_col]
+    # A time without zone is compared as it stands, not through the session's zone.
+    if dict(df.dtypes)[time_col] == "timestamp_ntz":
+        age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - F.col(time_col)
+    else:
+        age = -F.unix_micros(F.col(time_col).cast("timestamp"))
     packed = F.struct(
-        (-F.unix_micros(F.col(time_col).cast("timestamp"))).alias("_neg_t"),
+        age.alias("_neg_t"),
         *[F.col(c) for c in rest],
         F.col(time_col),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cuadro.operators.tables import Rounds
 
 
-def connected_components(edges: DataFrame, group: Sequence[str] = (), max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """(group..., node, component) for every node of ``edges`` (src, dst).
 
     ``group`` columns split the graph into independent graphs.  Self-loops add
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, group: Sequence[str] = (), max_rounds
     sym = Rounds(spark, "component_links").save(sym.where(F.col("src") != F.col("dst")).distinct())
     nodes = edges.select(*g, F.col("src").alias("node")).unionByName(edges.select(*g, F.col("dst").alias("node"))).distinct()
     labels = rounds.save(nodes.withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offers = (sym.join(labels.withColumnRenamed("node", "src"), [*g, "src"])
                   .groupBy(*g, F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         stepped = (labels.join(offers, [*g, "node"], "left")
@@ -43,5 +43,4 @@ def connected_components(edges: DataFrame, group: Sequence[str] = (), max_rounds
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -251,11 +251,15 @@ def knn_class_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _indexed(mt: ModelTable):
+    """The model table with ``band_idx``, the place of a row's band among the
+    training rows' bands.  Test rows of other bands stay, without an index."""
     data = _assembled(mt)
-    indexer = StringIndexer(inputCol="band", outputCol="band_idx", stringOrderType="alphabetAsc").fit(
-        data.where(F.col("part") == "train"))
-    labels = list(indexer.labels)
-    return indexer.transform(data.where(F.col("band").isin(labels))), labels
+    labels = sorted(r["band"] for r in data.where((F.col("part") == "train") & F.col("band").isNotNull())
+                    .select("band").distinct().collect())
+    index = F.when(F.lit(False), F.lit(0.0))
+    for k, label in enumerate(labels):
+        index = index.when(F.col("band") == label, F.lit(float(k)))
+    return data.withColumn("band_idx", index), labels
 
 
 def _tree_scores(mt: ModelTable) -> tuple[DataFrame, list[str]]:

@@ -22,7 +22,7 @@ SPARK_TYPE = {"text": "string", "int": "bigint", "decimal": "double"}
 def strip_cr(line: Column | str = "line") -> Column:
     """The line without one trailing carriage return."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def split_fields(line: Column) -> Column:
