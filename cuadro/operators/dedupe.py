@@ -17,7 +17,10 @@ def duplicate_keys(df: DataFrame, key: str, time_col: str) -> DataFrame:
     """Keys occurring in two or more rows: n_rows, n_versions (distinct rows over
     all columns, NULL equal to NULL and NaN equal to NaN), and the first and last
     ``time_col``."""
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Only rows whose key repeats are shuffled whole.
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    rows = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    versions = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy(key)
         .agg(

@@ -25,6 +25,29 @@ def _is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, T.NumericType)
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the columns with a numeric type, in table order."""
+    return [f.name for f in df.schema if _is_numeric(f.dataType)]
+
+
+def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every two of ``cols`` over the rows that have both,
+    with their number.  NULL below two rows and for a column constant there."""
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    aggs = []
+    for k, (a, b) in enumerate(pairs):
+        x, y = _clean(df, a).cast("double"), _clean(df, b).cast("double")
+        x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        value = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        aggs.append(F.struct(
+            F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.count(x).alias("n"),
+            F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))).alias("correlation")).alias(f"p{k}"))
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, n bigint, correlation double")
+    return df.agg(*aggs).select(F.inline(F.array(*(f"p{k}" for k in range(len(pairs))))))
+
+
 def type_name(dt: T.DataType) -> str:
     """Spark's short type name; both timestamp kinds read as 'timestamp'."""
     return "timestamp" if isinstance(dt, (T.TimestampType, T.TimestampNTZType)) else dt.simpleString()

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadro.operators.ordering import running_total
+
 GRID = 256
 ACCURACY = 20_000
 SORT_LIMIT = 4096
@@ -92,9 +94,11 @@ def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_l
             t["last"] = c["distinct"]
             if c["band_min"] == c["band_max"]:
                 result[(t["name"], t["rank"])] = float(c["band_min"])
-            elif c["distinct"] <= sort_limit // 2 or stalled:
+            elif c["distinct"] <= sort_limit // 2:
                 t["offset"] = t["rank"] - below
                 to_resolve.append(t)
+            elif stalled:
+                result[(t["name"], t["rank"])] = _value_at(values, t, t["rank"] - below)
             else:
                 t["below"], t["band"] = below, band
                 to_narrow.append(t)
@@ -130,6 +134,18 @@ def order_statistics(values: DataFrame, wanted: dict[str, Sequence[int]], sort_l
     return result
 
 
+def _value_at(values: DataFrame, target: dict, rank: int) -> float:
+    """The value at ``rank`` within the target's bracket, from running totals over
+    the counts of its distinct values."""
+    inside = F.col("name") == target["name"]
+    if target["lo"] is not None:
+        inside &= F.col("v") >= target["lo"]
+    if target["hi"] is not None:
+        inside &= F.col("v") <= target["hi"]
+    counts = values.where(inside).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    return float(running_total(counts, ["v"], "n").where(F.col("running") > rank).agg(F.min("v")).first()[0])
+
+
 def _pick(pairs, rank: int) -> float:
     seen = 0
     for item in pairs:

@@ -302,3 +302,25 @@ def test_tsne_affinities_reach_the_perplexity_and_sum_to_one(spark):
     assert p["p"].sum() == pytest.approx(1.0, abs=1e-9) and (p["i"] != p["j"]).all()
     layout = tsne(pts, "id", perplexity=5.0, n_iter=3, exaggeration_iter=2).toPandas()
     assert len(layout) == 40 and np.isfinite(layout[["x", "y"]].to_numpy()).all()
+
+
+def test_quantiles_when_a_bracket_stops_shrinking(spark):
+    """Half of the rows share one value and the wanted rank lies at its edge."""
+    from cuadro.operators.quantiles import order_statistics
+
+    x = np.sort(np.r_[np.zeros(3000), np.arange(1.0, 3001.0)])
+    values = spark.createDataFrame([("x", float(v)) for v in x], "name string, v double")
+    ranks = [2999, 3000, 3001, 4500]
+    found = order_statistics(values, {"x": ranks}, sort_limit=4, grid=4)
+    assert [found["x", r] for r in ranks] == [x[r] for r in ranks]
+
+
+def test_correlation_of_gaps_and_constants(spark):
+    from cuadro.operators.profile import correlations
+
+    rows = [(1.0, 2, 5.0), (2.0, 4, 5.0), (3.0, 7, 5.0), (None, 9, 5.0), (float("nan"), 1, 5.0), (4.0, None, None)]
+    df = spark.createDataFrame(rows, "a double, b int, c double")
+    got = {(r["column_a"], r["column_b"]): (r["n"], r["correlation"]) for r in correlations(df, ["a", "b", "c"]).collect()}
+    assert got["a", "b"] == (3, pytest.approx(np.corrcoef([1, 2, 3], [2, 4, 7])[0, 1]))
+    assert got["a", "c"] == (3, None)
+    assert got["b", "c"] == (5, None)
