@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadro.functions.columns import threshold_bands
+from cuadro.functions.names import name_key, trimmed, usual_spelling
 from cuadro.operators import metrics, profile
 from cuadro.operators.encode import one_hot_long, sorted_categories
 from cuadro.operators.kernel import decision_values, fit_rbf_svm
@@ -64,6 +65,27 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.quartile_profile(plots(spark, root), NUMERIC)
 
 
+def correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two plot measurements, whatever numeric columns the
+    table has: which climate factors go with food output."""
+    df = plots(spark, root)
+    return profile.correlations(df, [c for c in profile.numeric_columns(df) if c != KEY])
+
+
+def country_vulnerability(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's number of plots, mean food output and the band it lies in.
+
+    Repeated plots count once; spelling variants of a country are one country,
+    shown in its most frequent spelling."""
+    known = (plots(spark, root).dropDuplicates([KEY]).select(trimmed(COUNTRY).alias("spelling"), TARGET)
+             .where((F.col("spelling") != "") & F.col(TARGET).isNotNull()))
+    spellings = known.groupBy("spelling").agg(F.count("*").alias("n"), F.sum(TARGET).alias("total"))
+    countries = spellings.groupBy(name_key("spelling").alias("key")).agg(
+        usual_spelling("n", "spelling").alias("country"), F.sum("n").alias("n_plots"),
+        (F.sum("total") / F.sum("n")).alias("mean_output"))
+    return countries.select("country", "n_plots", "mean_output", band("mean_output").alias("category"))
+
+
 def one_hot_drop_first(spark: SparkSession, root: str) -> DataFrame:
     """Long-form country indicators without the code-point-first country."""
     df = plots(spark, root).where(F.col(COUNTRY).isNotNull())

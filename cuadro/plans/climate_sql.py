@@ -129,3 +129,23 @@ GROUP BY v.qid, te.band
 KNN_CLASS_SCORES_SQL = _KNN + """
 SELECT qid AS plot_id, class, v / 5.0 AS score FROM votes
 """
+
+COUNTRY_VULNERABILITY_SQL = r"""
+WITH plots AS (SELECT plot_id, any_value(regexp_replace(pais, '^\s+|\s+$', '', 'g')) AS spelling,
+                      any_value(produccion_alimentos) AS output
+               FROM crop_climate GROUP BY plot_id),
+     keyed AS (SELECT *, nfc_normalize(lower(nfc_normalize(spelling))) AS key
+               FROM plots WHERE spelling <> '' AND output IS NOT NULL),
+     spelled AS (SELECT key, spelling, count(*) AS n, sum(output) AS total FROM keyed GROUP BY ALL)
+SELECT first(spelling ORDER BY n DESC, spelling) AS country, sum(n)::BIGINT AS n_plots,
+       sum(total) / sum(n) AS mean_output,
+       CASE WHEN sum(total) / sum(n) <= 500000 THEN 'Bajo' WHEN sum(total) / sum(n) <= 790000 THEN 'Medio'
+            ELSE 'Alto' END AS category
+FROM spelled GROUP BY key
+"""
+
+_MEASUREMENTS = ["temperatura_promedio", "cambio_lluvias", "frecuencia_sequias", "produccion_alimentos"]
+
+CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, regr_count({a}, {b})::BIGINT AS n, corr({a}, {b}) AS correlation FROM crop_climate"
+    for i, a in enumerate(_MEASUREMENTS) for b in _MEASUREMENTS[i + 1:])

@@ -7,14 +7,17 @@ Every job reads the ``migration_records`` table (or the raw landed CSV lines,
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadro.functions.columns import map_categories
+from cuadro.functions.columns import map_categories, nan_to_null
 from cuadro.functions.hashing import seeded_unit_hash
+from cuadro.functions.names import name_key, trimmed, usual_spelling
 from cuadro.operators import dedupe, encode, metrics, profile
 from cuadro.operators.split import hash_split
 from cuadro.operators.tables import merge_latest
@@ -146,6 +149,30 @@ def reasons_by_region(spark: SparkSession, root: str) -> DataFrame:
     return counted.orderBy(F.col("Region").asc(), F.col("count").desc(), F.col("razon").asc_nulls_first())
 
 
+def reason_profile_by_destination(spark: SparkSession, root: str) -> DataFrame:
+    """Records, share that ended in a move and mean origin unemployment for each
+    destination and reason, as stored."""
+    return records(spark, root).groupBy("destino", "razon").agg(
+        F.count("*").alias("n_records"), F.avg("label").alias("move_rate"),
+        F.avg(nan_to_null("tasa_desempleo_origen")).alias("mean_unemployment_origin"))
+
+
+def main_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Countries of origin and of destination ranked by distinct cases.
+
+    Spelling variants are one country, shown in its most frequent spelling."""
+    roles = F.array(*(F.struct(F.lit(c).alias("role"), trimmed(c).alias("spelling")) for c in ("origen", "destino")))
+    named = (records(spark, root).select("id", F.inline(roles)).where("spelling <> ''")
+             .withColumn("key", name_key("spelling")))
+    spellings = (named.groupBy("role", "key", "spelling").agg(F.count("*").alias("n"))
+                 .groupBy("role", "key").agg(usual_spelling("n", "spelling").alias("country")))
+    cases = (named.groupBy("role", "key", "id").agg(F.count("*").alias("n"))
+             .groupBy("role", "key").agg(F.sum("n").alias("n_records"), F.count("*").alias("n_cases")))
+    place = F.rank().over(Window.partitionBy("role").orderBy(F.desc("n_cases")))
+    return cases.join(spellings, ["role", "key"]).select(
+        "role", "country", "n_records", "n_cases", place.cast("bigint").alias("rank"))
+
+
 def distinct_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Distinct reasons as stored (NULL is one value) and how many there are."""
     distinct = records(spark, root).select("razon").distinct().persist()
@@ -265,6 +292,28 @@ def logistic_test_error(spark: SparkSession, root: str) -> DataFrame:
                                  "n bigint, mae double, accuracy double, auc double")
 
 
+def score_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each valid landed line ends in a move, from a logistic
+    model of all complete records.
+
+    Reasons with one label only have no finite weight and tell nothing about the
+    other weights, so they do not train; lines with such a reason, or an unknown
+    one, are scored by their numbers."""
+    complete = _model_rows(spark, root).select("razon", *SOCIO_ECONOMIC, F.col("label").cast("double").alias("label"))
+    mixed = complete.groupBy("razon").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    model = Pipeline(stages=[
+        StringIndexer(inputCol="razon", outputCol="reason_index", handleInvalid="keep"),
+        OneHotEncoder(inputCol="reason_index", outputCol="reason"),
+        VectorAssembler(inputCols=["reason", *SOCIO_ECONOMIC], outputCol="features"),
+        LogisticRegression(maxIter=1000, tol=1e-9),
+    ]).fit(complete.join(mixed.select("razon"), "razon", "left_semi"))
+    numbers = [F.col(name).cast("double").alias(c) for name, c in zip(CSV_COLUMNS[5:], SOCIO_ECONOMIC)]
+    landed = valid_records(lines(spark, root)).select("file_name", "line_no", "ID", F.col("Razón").alias("razon"), *numbers)
+    scored = model.transform(landed).withColumn("probability", vector_to_array("probability")[1])
+    return scored.select("file_name", "line_no", "ID", "probability",
+                         (F.col("probability") > 0.5).cast("double").alias("prediction"))
+
+
 def split_80_20(spark: SparkSession, root: str) -> DataFrame:
     """'test' for ids whose seeded hash is below 0.2, else 'train'."""
     return hash_split(records(spark, root).select("id"), "id", 0.2)
@@ -314,6 +363,11 @@ def lines_without_headers(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("file_name", "line_no", "line")
 
 
+def lines_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid landed line as a typed record, with the file and line it is from."""
+    return valid_records(lines(spark, root))
+
+
 def lines_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Header, valid and bad line counts per landed file."""
     return line_quality(lines(spark, root))

@@ -186,6 +186,11 @@ _PARSED = ", ".join(
     + [f"TRY_CAST(trim(f[{i}]) AS DOUBLE) AS c{i}" for i in (8, 9, 10, 11)]
 )
 
+VALID_LINES_SQL = f"""
+SELECT file_name, line_no, received_at, {", ".join(f"c{i}" for i in range(1, 14))}
+FROM (SELECT file_name, line_no, received_at, {_PARSED} FROM ({_KINDS}) WHERE kind = 'valid')
+"""
+
 RESENT_COPIES_SQL = f"""
 WITH v AS (SELECT file_name, line_no, received_at, {_PARSED} FROM ({_KINDS}) WHERE kind = 'valid'),
      g AS (SELECT *, count(*) OVER w AS n_copies,
@@ -210,3 +215,21 @@ WITH lines AS (SELECT {_STRIPPED} AS t FROM migration_csv_lines),
      body AS (SELECT {", ".join(f"nullif(f[{i}], '') AS v{i}" for i in range(1, 14))} FROM fields)
 {_INFER_PARTS}
 """
+
+REASON_PROFILE_BY_DESTINATION_SQL = """
+SELECT destino, razon, count(*) AS n_records, avg(label) AS move_rate,
+       avg(tasa_desempleo_origen) FILTER (WHERE NOT isnan(tasa_desempleo_origen)) AS mean_unemployment_origin
+FROM migration_records GROUP BY destino, razon
+"""
+
+MAIN_COUNTRIES_SQL = r"""
+WITH roles AS (SELECT 'origen' AS role, origen AS name, id FROM migration_records
+               UNION ALL SELECT 'destino', destino, id FROM migration_records),
+     named AS (SELECT role, id, regexp_replace(name, '^\s+|\s+$', '', 'g') AS spelling FROM roles),
+     keyed AS (SELECT *, nfc_normalize(lower(nfc_normalize(spelling))) AS key FROM named WHERE spelling <> ''),
+     spelled AS (SELECT role, key, spelling, count(*) AS n FROM keyed GROUP BY ALL),
+     shown AS (SELECT role, key, first(spelling ORDER BY n DESC, spelling) AS country FROM spelled GROUP BY ALL),
+     counted AS (SELECT role, key, count(*) AS n_records, count(DISTINCT id) AS n_cases FROM keyed GROUP BY ALL)
+SELECT role, country, n_records, n_cases, rank() OVER (PARTITION BY role ORDER BY n_cases DESC) AS rank
+FROM counted JOIN shown USING (role, key)
+"""

@@ -32,6 +32,9 @@ CASES = [
     (m.lines_without_headers, q.LINES_WITHOUT_HEADERS_SQL),
     (m.lines_quality_by_file, q.LINE_QUALITY_BY_FILE_SQL),
     (m.lines_resent_copies, q.RESENT_COPIES_SQL),
+    (m.lines_ingest, q.VALID_LINES_SQL),
+    (m.reason_profile_by_destination, q.REASON_PROFILE_BY_DESTINATION_SQL),
+    (m.main_countries, q.MAIN_COUNTRIES_SQL),
     (m.csv_infer_schema, q.CSV_INFER_SCHEMA_SQL),
 ]
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cuadro.plans import climate, migration, music
 from cuadro.plans import music_sql
@@ -118,3 +119,14 @@ def test_regressors_beat_the_mean_and_the_tree_cap(spark, sf01):
     assert table["tree"]["r2"] > 0 and table["forest"]["r2"] > table["tree"]["r2"] - 0.02
     tree = climate.tree_regressor(spark, sf01).toPandas()
     assert tree["prediction"].nunique() <= 16
+
+
+def test_landed_lines_are_all_scored_alike_for_alike_cases(spark, sf01):
+    scored = migration.score_landed_lines(spark, sf01).persist()
+    valid = migration.lines_ingest(spark, sf01).persist()
+    assert scored.count() == valid.count()
+    assert scored.where("probability BETWEEN 0 AND 1").count() == valid.count()
+    inputs = ["`Razón`", *(f"`{c}`" for c in migration.CSV_COLUMNS[5:])]
+    groups = scored.join(valid.drop("ID"), ["file_name", "line_no"]).groupBy(*inputs).agg(
+        F.min("probability").alias("low"), F.max("probability").alias("high"))
+    assert groups.where("high - low > 1e-12").isEmpty()

@@ -32,6 +32,8 @@ CASES = [
     (c.rule_confusion, cq.RULE_CONFUSION_SQL),
     (c.feature_means, cq.FEATURE_MEANS_SQL),
     (c.matrix_std, cq.MATRIX_STD_SQL),
+    (c.country_vulnerability, cq.COUNTRY_VULNERABILITY_SQL),
+    (c.correlations, cq.CORRELATIONS_SQL),
     (c.knn_classifier, cq.KNN_CLASSIFIER_SQL),
     (c.knn_class_scores, cq.KNN_CLASS_SCORES_SQL),
 ]
