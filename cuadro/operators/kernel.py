@@ -5,7 +5,7 @@ Rows are mapped to sqrt(2 / D) * cos(W x + b) with W ~ N(0, 2 gamma) and
 b ~ U(0, 2 pi), seeded; inner products of the mapped rows approximate
 exp(-gamma ||x - x'||^2).  A linear SVM per class (one-vs-rest, MLlib
 ``LinearSVC`` under ``OneVsRest``) is trained on the mapped rows.  The mapping
-is a projection of Spark expressions with literal weights, so it runs inside
+is one expression over a constant array of weights, so it runs inside
 the JVM; only the D x d weight matrix lives on the driver.
 """
 
@@ -39,12 +39,9 @@ class FourierMap:
 
     def column(self, cols: Sequence[str]) -> Column:
         scale = float(np.sqrt(2.0 / len(self.offsets)))
-        comps = []
-        for j in range(len(self.offsets)):
-            arg = sum((F.col(c) * F.lit(float(self.weights[j, i])) for i, c in enumerate(cols)),
-                      F.lit(float(self.offsets[j])))
-            comps.append(F.cos(arg) * F.lit(scale))
-        return array_to_vector(F.array(*comps))
+        waves = F.lit(np.c_[self.offsets, self.weights].tolist())
+        angle = lambda wave: sum((F.col(c) * wave[i] for i, c in enumerate(cols, 1)), wave[0])
+        return array_to_vector(F.transform(waves, lambda wave: F.cos(angle(wave)) * F.lit(scale)))
 
 
 def fit_rbf_svm(train: DataFrame, cols: Sequence[str], label_index: str, gamma: float, c: float = 1.0,
