@@ -139,32 +139,53 @@ def _batch(rows: int, columns: dict) -> pa.RecordBatch:
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    """For one bucket: per document, how many of its seeds other batches have."""
+    """For one bucket: how many of the seeds of each document other batches have.
+    One row for each batch, its documents and counts packed."""
     places = table.column("place").to_pylist()
     seeds = [np.frombuffer(x, np.uint32) for x in table.column("seeds").to_pylist()]
     owners = np.concatenate([np.frombuffer(x, np.uint16) for x in table.column("owners").to_pylist()])
-    place = np.repeat(np.array(places), list(map(len, seeds))) + owners
+    row = np.repeat(np.arange(len(places)), list(map(len, seeds)))
     seed = np.concatenate(seeds)
     order = np.argsort(seed, kind="stable")
     first = np.flatnonzero(np.r_[True, np.diff(seed[order]) != 0])
     often = np.diff(np.r_[first, len(seed)])
     # A batch sends each seed once.  What several of its documents have is counted there.
     here = owners[order] == SHARED_HERE
-    counted = (np.repeat(often > 1, often)) & ~here
-    keys, counts = np.unique(place[order][counted], return_counts=True)
-    return pa.table({"place": pa.array(keys), "elsewhere": pa.array(counts.astype(np.int64))})
+    counted = order[np.repeat(often > 1, often) & ~here]
+    keys, counts = np.unique(row[counted] * DOCS_PER_BATCH + owners[counted], return_counts=True)
+    row, owners, counts = keys // DOCS_PER_BATCH, (keys % DOCS_PER_BATCH).astype(np.uint16), counts.astype(np.uint32)
+    cuts = np.flatnonzero(np.r_[True, row[1:] != row[:-1], True]) if len(row) else np.zeros(1, int)
+    spans = list(zip(cuts[:-1], cuts[1:]))
+    return pa.table({"place": pa.array([places[row[a]] for a, _ in spans], pa.int64()),
+                     "owners": pa.array([owners[a:b].tobytes() for a, b in spans], pa.binary()),
+                     "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())})
+
+
+def _add_counts(table: pa.Table) -> pa.Table:
+    """For one batch: the counts of its documents, added over all buckets."""
+    owners, counts = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+                      for name, kind in (("owners", np.uint16), ("counts", np.uint32)))
+    total = np.bincount(owners, counts).astype(np.int64)
+    found = np.flatnonzero(total)
+    return pa.table({"place": pa.array(found + table.column("place")[0].as_py()), "elsewhere": pa.array(total[found])})
 
 
 class _Store:
     """Tables of one run, written once under the shared folder and read back."""
 
     def __init__(self, spark):
-        self.spark, self.base, self.count = spark, new_work_path(spark, "jaccard"), 0
+        self.spark, self.base, self.tables = spark, new_work_path(spark, "jaccard"), []
 
     def save(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        df.write.parquet(path := f"{self.base}/{self.count}")
-        return self.spark.read.parquet(path)
+        df.write.parquet(path := f"{self.base}/{len(self.tables)}")
+        self.tables.append(self.spark.read.parquet(path))
+        return self.tables[-1]
+
+    def drop(self, table: DataFrame) -> None:
+        """Delete the files of a saved table that no later step reads."""
+        number = next(k for k, saved in enumerate(self.tables) if saved is table)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.base}/{number}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _seats(sets: DataFrame, percent: int, store: _Store) -> DataFrame:
@@ -187,15 +208,20 @@ def _seats(sets: DataFrame, percent: int, store: _Store) -> DataFrame:
     return kept.select("region", "node", "size", (F.col("place") <= F.col("rare") - overlap_with_larger).alias("first"), "shared")
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _distances(pairs: DataFrame, sets: DataFrame, store: _Store) -> DataFrame:
     """``pairs`` (node, pivot) with ``common`` and ``joint``, the sizes of the
-    intersection and the union."""
-    ours = sets.select("node", F.col("shingles").alias("_ours"))
-    theirs = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("_theirs"))
+    intersection and the union.
+
+    The pairs are stored first: Spark then knows their size, and while they are
+    few it picks their sets out of all sets without moving the others."""
+    pairs = store.save(pairs)
+    used = sets.join(pairs.select(F.explode(F.array("node", "pivot")).alias("node")), "node", "left_semi")
+    ours = used.select("node", F.col("shingles").alias("_ours"))
+    theirs = used.select(F.col("node").alias("pivot"), F.col("shingles").alias("_theirs"))
     common = F.size(F.array_intersect("_ours", "_theirs"))
-    return (pairs.join(ours, "node").join(theirs, "pivot")
-            .select("node", "pivot", common.alias("common"),
-                    (F.size("_ours") + F.size("_theirs") - common).alias("joint")))
+    return store.save(pairs.join(ours, "node").join(theirs, "pivot")
+                      .select("node", "pivot", common.alias("common"),
+                              (F.size("_ours") + F.size("_theirs") - common).alias("joint")))
 
 
 def _links(sets: DataFrame, percent: int, store: _Store) -> DataFrame | None:
@@ -208,7 +234,7 @@ def _links(sets: DataFrame, percent: int, store: _Store) -> DataFrame | None:
         F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"))
         .where("pivot < last AND open").groupBy("n", "pivot", "a", "b").agg(F.min("region").alias("region")))
     seats = store.save(seats.join(store.save(regions.select("region", "pivot")), "region").where("node <> pivot"))
-    measured = store.save(_distances(seats.select("node", "pivot").distinct(), sets))
+    measured = _distances(seats.select("node", "pivot").distinct(), sets, store)
     links = measured.where(linked).select(F.col("node").alias("src"), F.col("pivot").alias("dst"))
     labels = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
     # The small term keeps distances of exactly one ring width on one side.
@@ -243,7 +269,7 @@ def _links(sets: DataFrame, percent: int, store: _Store) -> DataFrame | None:
             F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1)).alias("ring"))
         pairs = (members.join(chosen, ["region", "ring"]).where((F.col("label") != F.col("pivot_label")) & possible)
                  .select("node", "pivot").distinct())
-        new = store.save(_distances(pairs, sets).where(linked).select(F.col("node").alias("src"), F.col("pivot").alias("dst")))
+        new = _distances(pairs, sets, store).where(linked).select(F.col("node").alias("src"), F.col("pivot").alias("dst"))
         found.append(new)
         # Whoever links to a pivot takes the smallest label around it.
         known = members.select("node", "label").distinct()
@@ -275,16 +301,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
     seeds = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # About one seed in 20 bytes of text.
     scanned = store.save(_scan(named, max(1, math.ceil(seeds / 20 / SEEDS_PER_BUCKET)), percent, width))
-    rows = scanned.where("size IS NOT NULL").select("doc_id", "size", "set_key", "shared", "place")
+    rows = store.save(scanned.where("size IS NOT NULL").select("doc_id", "size", "set_key", "shared", "place"))
     elsewhere = (scanned.where("bucket IS NOT NULL").select("bucket", "place", "seeds", "owners")
-                 .groupBy("bucket").applyInArrow(_count_shared, "place bigint, elsewhere bigint")
-                 .groupBy("place").agg(F.sum("elsewhere").alias("elsewhere")))
+                 .groupBy("bucket").applyInArrow(_count_shared, "place bigint, owners binary, counts binary")
+                 .groupBy("place").applyInArrow(_add_counts, "place bigint, elsewhere bigint"))
     # Any partner has one in EXTRA of the shared shingles among its own seeds.
     # The first of equal sets in a batch counts for all; copies in several
     # batches count as shared, which keeps a document too many at worst.
     enough = F.col("shared") + F.coalesce("elsewhere", F.lit(0)) >= F.ceil(F.ceil(F.col("size") * percent / 100) / EXTRA)
     classes = store.save(rows.where("size > 0 AND doc_id IS NOT NULL").join(elsewhere, "place", "left")
                          .groupBy("set_key", "size").agg(F.min("doc_id").alias("node"), F.max(enough).alias("open")))
+    store.drop(scanned)
 
     def sets_of(batches):
         for part in slices(batches):
