@@ -1,4 +1,4 @@
-"""Readers and writers: Parquet tables and raw CSV lines."""
+"""Readers and writers: Parquet tables, text and CSV files, and raw CSV lines."""
 
 from cuadro.sources.csv_lines import (
     drop_header_lines,
@@ -9,6 +9,7 @@ from cuadro.sources.csv_lines import (
     parsed_columns,
     strip_cr,
 )
+from cuadro.sources.files import read_csv, read_lines
 from cuadro.sources.tables import read_table, roundtrip_parquet, write_parquet
 
 __all__ = [
@@ -18,6 +19,8 @@ __all__ = [
     "line_kind",
     "parse_lines",
     "parsed_columns",
+    "read_csv",
+    "read_lines",
     "read_table",
     "roundtrip_parquet",
     "strip_cr",
