@@ -189,11 +189,11 @@ class _Store:
 
 
 def _seats(sets: DataFrame, percent: int, store: _Store) -> DataFrame:
-    """(region, node, size, first, shared): for each set its rarest shingles, as
-    many as must hold one that a partner has among its own, without those that no
-    other set has.  ``first`` marks those that suffice for partners of the same
-    size or larger.  ``shared`` counts, by part of the hash range, the shingles
-    that some other set has."""
+    """(region, sets, node, size, first, shared): for each set its rarest shingles,
+    as many as must hold one that a partner has among its own, without those that
+    no other set has.  ``sets`` counts the sets that have the shingle.  ``first``
+    marks those that suffice for partners of the same size or larger.  ``shared``
+    counts, by part of the hash range, the shingles that some other set has."""
     posts = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("region"))
     common = store.save(posts.groupBy("region").agg(F.count("*").alias("sets")).where("sets > 1"))
     ranked = (posts.join(common, "region").groupBy("node", "size")
@@ -203,9 +203,10 @@ def _seats(sets: DataFrame, percent: int, store: _Store) -> DataFrame:
     keep = F.size("rare") - overlap + 1
     kept = ranked.where(keep > 0).select(
         "node", "size", "shared", F.size("rare").alias("rare"),
-        F.posexplode(F.slice("rare", 1, keep.cast("int"))["region"]).alias("place", "region"))
+        F.posexplode(F.slice("rare", 1, keep.cast("int"))).alias("place", "seat"))
     overlap_with_larger = F.ceil(F.col("size") * 2 * percent / (100 + percent))
-    return kept.select("region", "node", "size", (F.col("place") <= F.col("rare") - overlap_with_larger).alias("first"), "shared")
+    return kept.select("seat.region", "seat.sets", "node", "size",
+                       (F.col("place") <= F.col("rare") - overlap_with_larger).alias("first"), "shared")
 
 
 def _distances(pairs: DataFrame, sets: DataFrame, store: _Store) -> DataFrame:
@@ -228,12 +229,16 @@ def _links(sets: DataFrame, percent: int, store: _Store) -> DataFrame | None:
     """(src, dst) pairs that link, enough to connect every component."""
     linked = F.col("common") * 100 >= F.col("joint") * percent
     seats = store.save(_seats(sets, percent, store))
-    # Regions with the same documents are one region.
+    # Regions with the same documents are one region: the rarest, as linked sets
+    # are sure to be ``first`` only in the first region that they share.
     regions = (seats.groupBy("region").agg(
         F.count("*").alias("n"), F.min("node").alias("pivot"), F.max("node").alias("last"), F.max("first").alias("open"),
+        F.min("sets").alias("sets"),
         F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"))
-        .where("pivot < last AND open").groupBy("n", "pivot", "a", "b").agg(F.min("region").alias("region")))
-    seats = store.save(seats.join(store.save(regions.select("region", "pivot")), "region").where("node <> pivot"))
+        .where("pivot < last AND open").groupBy("n", "pivot", "a", "b")
+        .agg(F.min(F.struct("sets", "region"))["region"].alias("region")))
+    seats = store.save(seats.join(store.save(regions.select("region", "pivot")), "region")
+                       .where("node <> pivot").drop("sets"))
     measured = _distances(seats.select("node", "pivot").distinct(), sets, store)
     links = measured.where(linked).select(F.col("node").alias("src"), F.col("pivot").alias("dst"))
     labels = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))

@@ -81,6 +81,19 @@ def test_texts_that_are_mosaics_of_the_same_passages(docs_of, rng):
     assert found(docs_of(texts)) == by_all_pairs(texts)
 
 
+def test_copies_beside_a_text_that_holds_their_passage_too(docs_of, rng):
+    """The first text of each group shares all rare shingles of the two copies but links with neither."""
+    texts, footer = {}, make_text(rng, 50)
+    for _ in range(8):
+        words = make_text(rng, 100).split()
+        copies = [" ".join([*words[:k], make_text(rng, 1), *words[k + 1:]]) for k in (20, 60)]
+        for text in (" ".join(words) + " " + footer, *copies, " ".join(words[:96]) + " " + make_text(rng, 300)):
+            texts[len(texts)] = text
+    groups = by_all_pairs(texts)
+    assert all(groups[k][1] == k - k % 4 + (1, 1, 1, 3)[k % 4] for k in texts if k % 4)
+    assert found(docs_of(texts)) == groups
+
+
 def test_odd_rows(docs_of, rng):
     a, b = make_text(rng, 30), make_text(rng, 30)
     docs = docs_of([(5, a), (5, b), (2, b), (9, a), (9, a), (None, a), (None, None), (7, None)], extra=["size", "node"])
