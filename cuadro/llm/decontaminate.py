@@ -1,9 +1,9 @@
 """Finds training documents that contain benchmark items, edited or not.
 
-Runs of a few words that an item shares with a document seed a comparison when
-they are rare in the corpus; the item is then aligned with the text around the
-seeds (Smith-Waterman on words), which scores copies with changed, missing or
-added words as well.  The benchmark is the query side: it is compared with all
+Runs of a few words that an item shares with a document seed a comparison: the
+item is aligned with the text around the seeds (Smith-Waterman on words), which
+scores copies with changed, missing or added words as well.  Passages whose words
+cannot add up to the least score are left out before that.  The benchmark is the query side: it is compared with all
 documents block by block, and each block has a bounded size.
 """
 
@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from cuadro.session import new_work_path, ship_package
 SEED_WORDS = 4
 #: Share of an item's words that the best alignment must be worth.
 LEAST_SCORE = 0.5
-#: A seed that stands alone in more than this share of the documents is common.
+#: A run that is all that more than this share of the documents have of an item
+#: is a common phrase.
 COMMON_SHARE = 1e-4
 #: Words of benchmark text that are compared with the documents in one pass.
 BLOCK_WORDS = 4_000_000
@@ -109,10 +111,17 @@ def alignment_scores(items: list[np.ndarray], windows: list[np.ndarray]) -> np.n
     return best / np.array([len(i) for i in items])
 
 
-def _candidates(docs: DataFrame, block: ItemBlock) -> DataFrame:
-    """One row for each passage of a document that shares runs with an item:
-    the passage's words, the runs' places in the item, and whether each run
-    stands alone."""
+def score_bound(item: np.ndarray, window: np.ndarray) -> float:
+    """A score that no alignment of the item in the window exceeds: each word of
+    the aligned part that the window lacks costs 1, the others count 1 at best."""
+    worth = np.cumsum(np.r_[0, np.where(np.isin(item, window), 1, -1)])
+    return (worth - np.minimum.accumulate(worth)).max() / len(item)
+
+
+def _candidates(docs: DataFrame, block: ItemBlock, least_score: float) -> DataFrame:
+    """One row for each passage of a document that shares runs with an item and
+    may reach the least score: the passage's words, and the run's place in the
+    item if there is only one."""
 
     def work(batches):
         for part in slices(batches):
@@ -127,15 +136,19 @@ def _candidates(docs: DataFrame, block: ItemBlock) -> DataFrame:
                 for hit in np.split(np.arange(len(item)), cuts) if len(item) else ():
                     margin = len(block.codes[item[hit[0]]])
                     window = codes[max(0, at[hit[0]] - margin):at[hit[-1]] + margin + SEED_WORDS]
-                    rows.append((doc_id, int(item[hit[0]]), np.unique(place[hit]).tolist(), window.tobytes()))
+                    if score_bound(block.codes[item[hit[0]]], window) >= least_score:
+                        only = int(place[hit[0]]) if (place[hit] == place[hit[0]]).all() else None
+                        rows.append((doc_id, int(item[hit[0]]), only, window.tobytes()))
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.binary()))], ["doc_id", "item", "places", "passage"])
+                pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["doc_id", "item", "place", "passage"])
 
-    return map_texts(docs, work, "doc_id bigint, item int, places array<int>, passage binary")
+    return map_texts(docs, work, "doc_id bigint, item int, place int, passage binary")
 
 
 def _align(candidates: DataFrame, block: ItemBlock) -> DataFrame:
+    """The score of each passage; ``phrase`` is the place of its run if the
+    alignment is worth no more than that run."""
     ship_package(candidates.sparkSession)
 
     def work(batches):
@@ -147,10 +160,13 @@ def _align(candidates: DataFrame, block: ItemBlock) -> DataFrame:
                 size = max(1, ALIGNED_CELLS // max(1, len(windows[order[-1]])))
                 now, order = order[-size:], order[:-size]
                 scores[now] = alignment_scores([block.codes[item[k]] for k in now], [windows[k] for k in now])
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "item_id": pa.array(block.ids[item]),
-                                              "score": pa.array(scores)})
+            more = scores * [len(block.codes[k]) for k in item] > SEED_WORDS + 0.5
+            phrase = pc.if_else(pa.array(more), pa.scalar(None, pa.int32()), part.column("place"))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column("doc_id"), "item": part.column("item"), "item_id": pa.array(block.ids[item]),
+                "score": pa.array(scores), "phrase": phrase})
 
-    return candidates.select("doc_id", "item", "passage").mapInArrow(work, "doc_id bigint, item_id bigint, score double")
+    return candidates.mapInArrow(work, "doc_id bigint, item int, item_id bigint, score double, phrase int")
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE,
@@ -160,7 +176,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_score: fl
     item, 1 for an exact copy.
 
     Items of fewer than four words, null ones and ones without an id identify no
-    copy.  Documents that repeat an id give one row with the best score; those
+    copy, nor does a common phrase of four words that is half of a short item.  Documents that repeat an id give one row with the best score; those
     without an id share the row of the null id."""
     spark = docs.sparkSession
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
@@ -174,18 +190,12 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_score: fl
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         block = ItemBlock([(r["item_id"], r["text"]) for r in mine.collect()])
         path = new_work_path(spark, "benchmark")
-        _candidates(docs, block).write.parquet(path)
-        passages = spark.read.parquet(path).withColumn("passage_id", F.monotonically_increasing_id())
-        # A run stands alone if the passage has neither the one before nor the one after.
-        seeds = (passages.select("item", "passage_id", "places", F.explode("places").alias("place"))
-                 .withColumn("alone", ~F.array_contains("places", F.col("place") - 1)
-                             & ~F.array_contains("places", F.col("place") + 1)))
-        common = (seeds.groupBy("item", "place").agg(F.count_if("alone").alias("strays"))
-                  .where(F.col("strays") > max(1.0, common_share * n_docs))
-                  .groupBy("item").agg(F.collect_set("place").alias("common")))
-        rare = passages.join(common, "item", "left").where(
-            F.col("common").isNull() | (F.size(F.array_except("places", "common")) > 0))
-        scored = _align(rare, block).where(F.col("score") >= least_score)
+        _align(_candidates(docs, block, least_score), block).where(F.col("score") >= least_score).write.parquet(path)
+        scored = spark.read.parquet(path)
+        common = (scored.where("phrase IS NOT NULL").groupBy("item", "phrase").agg(F.count("*").alias("n"))
+                  .where(F.col("n") > max(1.0, common_share * n_docs)).select("item", "phrase"))
+        # At most one row for each word of the block.
+        scored = scored.join(F.broadcast(common), ["item", "phrase"], "left_anti").select("doc_id", "item_id", "score")
         found = scored if found is None else found.unionByName(scored)
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 

@@ -28,6 +28,36 @@ def test_alignment_equals_the_plain_version():
     assert got == pytest.approx([align(a, b) for a, b in pairs])
 
 
+def test_no_alignment_exceeds_its_bound():
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        item, window = (draw.integers(5, 15, draw.integers(1, n)).astype(np.uint64) for n in (12, 25))
+        assert align(item, window) <= dc.score_bound(item, window)
+
+
+@pytest.mark.parametrize("same, score", [
+    # Every fifth word replaced: all runs stand alone.
+    (lambda k: k % 5 != 4, 0.625),
+    # One run of four words, then never more than three.
+    (lambda k: k < 4 or k % 4, 0.55),
+])
+def test_edited_copies_do_not_count_against_each_other(spark, docs_of, rng, same, score):
+    item = make_text(rng, 40).split()
+    copy = " ".join(w if same(k) else f"new{k}" for k, w in enumerate(item))
+    texts = {k: f"{make_text(rng, 30)} {copy if k < 20 else ''} {make_text(rng, 30)}" for k in range(40)}
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    rows = {r["doc_id"]: r["score"] for r in dc.find_benchmark_copies(docs_of(texts), benchmark).collect()}
+    assert rows == {k: pytest.approx(score) for k in range(20)}
+
+
+def test_a_common_phrase_is_no_copy_of_a_short_item(spark, docs_of, rng):
+    item = make_text(rng, 8)
+    phrase = " ".join(item.split()[:4])
+    texts = {k: f"{make_text(rng, 20)} {phrase} {make_text(rng, 20)}" for k in range(10)} | {10: item}
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    assert [tuple(r) for r in dc.find_benchmark_copies(docs_of(texts), benchmark).collect()] == [(10, 1, 1.0)]
+
+
 @pytest.fixture
 def corpus(rng):
     items = [(k, make_text(rng, rng.randint(25, 60))) for k in range(12)]
