@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import textwrap
 import zlib
 from collections import Counter
 
@@ -11,6 +12,7 @@ import pytest
 
 from cuadro.llm import hilbert, licenses, warc
 from cuadro.session import new_work_path
+from tests.llm.conftest import make_text
 
 
 @pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 4), (3, 3), (4, 2)])
@@ -88,6 +90,24 @@ def test_notices_are_found_by_line_and_as_a_whole(docs_of):
     assert not {4, 5, 6, 7, 9} & {r[0] for r in rows} and licenses.scan_licenses(docs_of([])).count() == 0
 
 
+def test_notices_within_lines_and_over_several_lines(docs_of, rng):
+    """The files around the notices are made up for the test."""
+    wrapped = lambda text, mark: "\n".join(mark + line for line in textwrap.wrap(text, 76))
+    long = [(name, text) for name, text in licenses.TEMPLATES if len(text) > 150]
+    texts, want = {}, set()
+    for k, (name, text) in enumerate(long):
+        texts[k] = f"{make_text(rng, 30)}\n{wrapped(text, ' * ')}\n{make_text(rng, 300)}"
+        want.add((k, 2, name))
+    texts[20] = "Copyright (c) 2020 Foo Inc. Released under the MIT License."
+    texts[21] = "One part is licensed under CC BY 4.0. " + make_text(rng, 9) + " Released under the MIT\nLicense. " + make_text(rng, 9)
+    texts[22] = "\n\n".join([make_text(rng, 20), wrapped(long[0][1], "# "), make_text(rng, 20), wrapped(long[0][1], "# ")])
+    texts[23] = make_text(rng, 200) + " the software the software under the license"
+    again = 3 + len(textwrap.wrap(long[0][1], 76)) + 3
+    want |= {(20, 1, "MIT"), (21, 1, "CC-BY-4.0"), (21, 1, "MIT"), (22, 3, long[0][0]), (22, again, long[0][0])}
+    rows = [tuple(r)[:3] for r in licenses.scan_licenses(docs_of(texts)).collect()]
+    assert sorted(rows) == sorted(want)
+
+
 PAGE = ("<html><head><title>A &amp; B</title><style>p{}</style><script>var a='</p>';</script></head><body><p>One <b>two</b>"
         "<br>three<a href='/x?a=1&amp;b'>four</a></p><!-- no --><div>f&uuml;nf</div></body></html>")
 
