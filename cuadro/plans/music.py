@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadro.functions.hashing import seeded_unit_hash
@@ -20,9 +20,9 @@ from cuadro.operators.density import dbscan
 from cuadro.operators.encode import one_hot_long, sorted_categories
 from cuadro.operators.hierarchy import cut_rows, merges_table, ward_tree
 from cuadro.operators.manifold import tsne
-from cuadro.operators.neighbors import nearest
 from cuadro.operators.ordering import row_index
-from cuadro.session import new_work_path, shared_dir
+from cuadro.operators.tables import Rounds
+from cuadro.session import new_work_path
 from cuadro.sources.tables import read_table, write_parquet
 
 TABLE = "music_taste"
@@ -42,9 +42,7 @@ SAMPLED_SILHOUETTE_ROWS = 20_000
 # Ward tree: leaves (micro-clusters) kept for the merges, and clusters shown.
 WARD_LEAVES = 256
 WARD_CLUSTERS = 30
-# t-SNE perplexities of the three layouts, in the order they are made; the last is the map.
-TSNE_PERPLEXITIES = [6.0, 1.0, 3.0]
-TSNE_STEPS = 50
+TSNE_PERPLEXITIES = [6, 1, 3]
 
 
 def survey(spark: SparkSession, root: str) -> DataFrame:
@@ -338,32 +336,10 @@ def ward_clusters(spark: SparkSession, root: str, n_clusters: int = WARD_CLUSTER
 
 # --- t-SNE maps ----------------------------------------------------------------------
 
-def _tsne_points(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    std = standardized(spark, root).persist()
-    points = std.select(KEY, cluster.feature_array(GENRES).alias("features")).dropDuplicates([KEY])
-    return std, points
-
-
-def tsne_map(spark: SparkSession, root: str, perplexity: float = TSNE_PERPLEXITIES[-1],
-             steps: int = TSNE_STEPS) -> DataFrame:
-    """Two-dimensional t-SNE layout of every cleaned row, with its country."""
-    std, points = _tsne_points(spark, root)
-    layout = tsne(points, KEY, perplexity=perplexity, n_iter=steps, exaggeration_iter=steps * 2 // 5)
-    return std.select(KEY, COUNTRY).join(layout, KEY)
-
-
-def tsne_sweep(spark: SparkSession, root: str, steps: int = TSNE_STEPS) -> DataFrame:
-    """t-SNE layouts for perplexities 6, 1 and 3 from one shared neighbour table."""
-    shared_dir(spark)
-    std, points = _tsne_points(spark, root)
-    points = points.persist()
-    k = int(max(3 * p for p in TSNE_PERPLEXITIES))
-    shared = nearest(points, points, KEY, k=k + 1).where(F.col("qid") != F.col("rid"))
-    shared = shared.withColumn("rank", F.row_number().over(Window.partitionBy("qid").orderBy("d2", "rid"))).checkpoint()
-    out = None
-    for p in TSNE_PERPLEXITIES:
-        layout = tsne(points, KEY, perplexity=p, n_iter=steps, exaggeration_iter=steps * 2 // 5,
-                      neighbours=shared).withColumn("perplexity", F.lit(p))
-        out = layout if out is None else out.unionByName(layout)
-    return std.select(KEY, COUNTRY).join(out, KEY).select("perplexity", KEY, COUNTRY, "x", "y")
-
+def tsne_map(spark: SparkSession, root: str) -> DataFrame:
+    """A two-dimensional t-SNE layout of all cleaned rows for each of the
+    perplexities 6, 1 and 3, with each respondent's country."""
+    std = Rounds(spark, "music_standardized").save(standardized(spark, root))
+    points = std.select(KEY, cluster.feature_array(GENRES).alias("features")).distinct()
+    layout = tsne(points, KEY, TSNE_PERPLEXITIES)
+    return std.select(KEY, COUNTRY).join(layout, KEY).select(F.col("perplexity").cast("int"), KEY, COUNTRY, "x", "y")

@@ -164,7 +164,7 @@ def test_silhouette_weights_equal_repeated_rows(spark):
 def test_dbscan_fixture(spark):
     xs = [0, 1, 2, 10, 11, 12, 30]
     pts = spark.createDataFrame([(i, [float(v)], 1) for i, v in enumerate(xs)], "id long, features array<double>, w long")
-    got = {r["id"]: r["cluster"] for r in dbscan(pts, "id", [(1.0, 3)], block_rows=3).collect()}
+    got = {r["id"]: r["cluster"] for r in dbscan(pts, "id", [(1.0, 3)], cell_rows=3).collect()}
     assert [got[i] for i in range(7)] == [0, 0, 0, 1, 1, 1, -1]
 
 
@@ -201,7 +201,7 @@ def test_dbscan_matches_brute_force(spark):
     pts = spark.createDataFrame([(i, x[i].tolist(), int(w[i])) for i in range(len(x))],
                                 "id long, features array<double>, w long")
     settings = [(0.4, 4), (0.8, 6)]
-    got = dbscan(pts, "id", settings, block_rows=37).collect()
+    got = dbscan(pts, "id", settings, cell_rows=37).collect()
     for eps, m in settings:
         want = _brute_dbscan(x, w, eps, m)
         mine = {r["id"]: r["cluster"] for r in got if r["eps"] == eps and r["min_samples"] == m}
@@ -214,7 +214,7 @@ def test_knn_matches_brute_force_with_ties(spark):
     test = rng.integers(0, 4, (20, 2)).astype(float)
     q = spark.createDataFrame([(1000 + i, test[i].tolist()) for i in range(20)], "id long, features array<double>")
     r = spark.createDataFrame([(i, train[i].tolist()) for i in range(80)], "id long, features array<double>")
-    got = nearest(q, r, "id", k=5, block_rows=13).collect()
+    got = nearest(q, r, "id", k=5, cell_rows=13).collect()
     for i in range(20):
         d = ((train - test[i]) ** 2).sum(1)
         want = sorted(range(80), key=lambda j: (d[j], j))[:5]
@@ -291,7 +291,7 @@ def test_tsne_affinities_reach_the_perplexity_and_sum_to_one(spark):
     rng = np.random.default_rng(9)
     d2 = rng.uniform(0.1, 5.0, (6, 15))
     batch = pd.DataFrame({"qid": np.arange(6), "rids": [np.arange(15) + 100] * 6, "d2": list(d2)})
-    out = next(_calibrate(iter([batch]), 5.0, "long"))
+    out = next(_calibrate(iter([batch]), 5.0))
     for i in range(6):
         p = out[out["i"] == i]["p"].to_numpy()
         assert p.sum() == pytest.approx(1.0)
@@ -300,8 +300,32 @@ def test_tsne_affinities_reach_the_perplexity_and_sum_to_one(spark):
     pts = spark.createDataFrame([(i, x[i].tolist()) for i in range(40)], "id long, features array<double>")
     p = affinities(pts, "id", 5.0).toPandas()
     assert p["p"].sum() == pytest.approx(1.0, abs=1e-9) and (p["i"] != p["j"]).all()
-    layout = tsne(pts, "id", perplexity=5.0, n_iter=3, exaggeration_iter=2).toPandas()
-    assert len(layout) == 40 and np.isfinite(layout[["x", "y"]].to_numpy()).all()
+    layout = tsne(pts, "id", [5.0, 2.0], rounds=3, steps=40, block_rows=15).toPandas()
+    assert len(layout) == 80 and np.isfinite(layout[["x", "y"]].to_numpy()).all()
+    for _, part in layout.groupby("perplexity"):
+        y = part.sort_values("id")[["x", "y"]].to_numpy()
+        d = ((y[:, None] - y[None]) ** 2).sum(-1) + np.diag(np.full(40, np.inf))
+        assert ((d.argmin(1) < 20) == (np.arange(40) < 20)).mean() > 0.9
+
+
+def test_map_of_few_or_equal_points(spark):
+    from cuadro.operators.manifold import tsne
+
+    one = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.0])], "id long, features array<double>")
+    assert [tuple(r)[1:] for r in tsne(one, "id", [3.0]).orderBy("id").collect()] == [(1, 0.0, 0.0), (2, 0.0, 0.0)]
+
+
+def test_grid_repulsion_is_close_to_all_pairs():
+    from cuadro.operators.manifold import Grid
+
+    y = np.random.default_rng(6).uniform(5, 25, (300, 2))
+    grid = Grid(np.zeros(2), 64, 0.5)
+    z, rx, ry = grid.read(grid.fields(grid.charge(y)), y)
+    way = y[:, None] - y[None]
+    w = 1 / (1 + (way ** 2).sum(-1))
+    assert z == pytest.approx(w.sum(1), rel=0.02)
+    push = (w[..., None] ** 2 * way).sum(1)
+    assert np.abs(np.stack([rx, ry], axis=1) - push).max() < 0.05 * np.abs(push).max()
 
 
 def test_quantiles_when_a_bracket_stops_shrinking(spark):
