@@ -18,25 +18,30 @@ from cuadro.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality ranking accepts, learnt from ``labels``."""
+    """Documents that the quality ranking accepts, learnt from ``labels``.
+
+    Null and empty texts are judged like others; repeated rows share one fate."""
     labels = read_table(spark, root, "labels")
-    model = quality.fit_quality(quality.text_statistics(docs), labels)
-    return quality.keep_good(docs, model)
+    labelled = docs.join(F.broadcast(quality.choose_labels(labels)), "doc_id", "left_semi")
+    return quality.keep_good(docs, quality.fit_quality(quality.text_statistics(labelled), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates.
+
+    Texts without words are duplicates of nothing and stay."""
     return jaccard.keep_one_each(docs, jaccard.near_duplicates(docs))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without a copy of a ``benchmark`` item."""
+    """Documents without a copy of a ``benchmark`` item; null texts hold none."""
     copies = decontaminate.find_benchmark_copies(docs, read_table(spark, root, "benchmark"))
     return decontaminate.drop_benchmark_copies(docs, copies)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, identifiers in their texts replaced by their kind."""
+    """All documents, identifiers in their texts replaced by their kind; null texts
+    stay null."""
     return pii.mask_personal_data(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 

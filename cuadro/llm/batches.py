@@ -45,8 +45,10 @@ class WordCache(dict):
     """What a function returns for a word, kept for the words seen lately.
 
     Two generations of at most ``most`` words each: when the young one is full
-    it becomes the old one, and words still in use move up again.  Memory stays
-    constant however many different words a corpus has."""
+    it becomes the old one, and words still in use move up again.  Long words are
+    not kept, so memory stays constant whatever words a corpus has."""
+
+    LONGEST = 64
 
     def __init__(self, make: Callable, most: int = 150_000):
         super().__init__()
@@ -56,8 +58,24 @@ class WordCache(dict):
         found = self.old.get(word)
         if found is None:
             found = self.make(word)
+            if len(word) > self.LONGEST:
+                return found
         if len(self) >= self.most:
             self.old = dict(self)
             self.clear()
         self[word] = found
         return found
+
+
+_HELD: dict = {}
+
+
+def held(make: Callable, *args):
+    """``make(*args)``, made once and kept until this worker asks for another.
+
+    Workers serve one stage after the other, and each stage's tables and caches
+    would otherwise stay in memory."""
+    if (make, args) not in _HELD:
+        _HELD.clear()
+        _HELD[make, args] = make(*args)
+    return _HELD[make, args]

@@ -14,13 +14,12 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from cuadro.llm.batches import WordCache, map_texts, slices
+from cuadro.llm.batches import WordCache, held, map_texts, slices
 #: A merge rule is its rank and the new id in one number.
 ID_LIMIT, NO_RULE = 1 << 32, 1 << 62
 
@@ -132,9 +131,8 @@ class BytePairCodec:
         return "".join([*out, state.decode(b"", True)])
 
 
-@lru_cache(maxsize=2)
 def codec(spec: str) -> BytePairCodec:
-    return BytePairCodec(spec)
+    return held(BytePairCodec, spec)
 
 
 def encode_documents(docs: DataFrame, spec: str, decode: bool = False,

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadro.llm.batches import WordCache, map_texts, slices
+from cuadro.llm.batches import WordCache, held, map_texts, slices
 from cuadro.session import new_work_path, ship_package
 
 SEED_WORDS = 4
@@ -42,15 +41,10 @@ def _word_code(word: str) -> int:
     return xxhash.xxh3_64_intdigest(plain) | 1 if plain else 0
 
 
-@lru_cache(maxsize=1)
-def _codes() -> WordCache:
-    return WordCache(_word_code)
-
-
 def word_codes(text: str) -> np.ndarray:
     """Hashes of the words of ``text``, marks and letter case left out."""
     words = text.split()
-    codes = np.fromiter(map(_codes().__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(held(WordCache, _word_code).__getitem__, words), np.uint64, len(words))
     return codes[codes != 0]
 
 

@@ -10,10 +10,10 @@ total per file.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Sequence
-from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +21,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadro.llm.batches import WordCache, map_texts, slices
+from cuadro.llm.batches import WordCache, held, map_texts, slices
 from cuadro.llm.bpe import byte_letters
 
 END_ID = 1
 STRIPE_BYTES = 16 << 20
-
-
-#: Chunks of a text.  A word of Latin letters is one of its own before a blank,
-#: line end, comma or full stop; all else is cut at spaces only.
-CHUNKS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ ,.\n])|[^ ]+")
+_TOKEN_ID = attrgetter("id")
 
 
 class ChunkEncoder:
     """Encodes texts with the ``tokenizers`` library, one chunk at a time.
 
-    The tokenizer's words never span two chunks, so the ids of the chunks in
-    order are the ids of the text; chunks seen lately are not encoded again."""
+    Chunks are what stands between spaces and line ends.  The tokenizer's words
+    never span two of them, so their ids in order are the ids of the text; chunks
+    seen lately are not encoded again."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -49,22 +46,25 @@ class ChunkEncoder:
 
     def encode_chunk(self, chunk: str) -> bytes:
         """A word of Latin letters goes to the model as the tokenizer would pass
-        it on: in lower case and byte letters."""
-        if chunk.isalpha() and max(chunk) < "\u0100":
-            if not chunk.islower():
-                return self.ids[chunk.lower()]
-            if not chunk.isascii():
-                chunk = "".join(map(self.letters.__getitem__, chunk.encode()))
-            return np.array([t.id for t in self.model.tokenize(chunk)], np.int32).tobytes()
-        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.int32).tobytes()
+        it on: in lower case and byte letters.  A comma or full stop behind it is
+        a word of its own."""
+        word = chunk[:-1] if chunk[-1:] in (",", ".") else chunk
+        if word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+            if word is not chunk:
+                return self.ids[word] + self.ids[chunk[-1]]
+            if not word.islower():
+                return self.ids[word.lower()]
+            if not word.isascii():
+                word = "".join(map(self.letters.__getitem__, word.encode()))
+            return array("i", map(_TOKEN_ID, self.model.tokenize(word))).tobytes()
+        return array("i", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.ids.__getitem__, CHUNKS.findall(text)))
+        return b"".join(map(self.ids.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=2)
 def encoder(spec: str) -> ChunkEncoder:
-    return ChunkEncoder(spec)
+    return held(ChunkEncoder, spec)
 
 
 def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int = END_ID,
