@@ -14,20 +14,20 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadro.llm.batches import WordCache, held, map_texts, slices
-from cuadro.session import new_work_path, ship_package
+from cuadro.session import ship_package
 
-SEED_WORDS = 4
+#: A copy with every fourth word replaced still has runs of three.
+SEED_WORDS = 3
 #: Share of an item's words that the best alignment must be worth.
 LEAST_SCORE = 0.5
-#: A run that is all that more than this share of the documents have of an item
-#: is a common phrase.
-COMMON_SHARE = 1e-4
+#: So many words alone are a phrase that any text may hold, though they may be
+#: half of a short item.
+PHRASE_WORDS = 4
 #: Words of benchmark text that are compared with the documents in one pass.
 BLOCK_WORDS = 4_000_000
 ALIGNED_CELLS = 1 << 20
@@ -69,19 +69,18 @@ class ItemBlock:
         found = [runs(c) for c in self.codes]
         self.runs = np.concatenate([*found, np.empty(0, np.uint64)])
         self.item = np.repeat(np.arange(len(items)), [len(f) for f in found])
-        self.place = np.concatenate([*(np.arange(len(f)) for f in found), np.empty(0, np.int64)]).astype(np.int64)
         order = np.argsort(self.runs, kind="stable")
-        self.runs, self.item, self.place = self.runs[order], self.item[order], self.place[order]
+        self.runs, self.item = self.runs[order], self.item[order]
 
-    def hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(item, place in the item, place in the text) of every shared run."""
+    def hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(item, place in the text) of every shared run."""
         text_runs = runs(codes)
         first = np.searchsorted(self.runs, text_runs)
         at = np.flatnonzero(self.runs[np.minimum(first, len(self.runs) - 1)] == text_runs) if len(self.runs) else first[:0]
         first = first[at]
         often = np.searchsorted(self.runs, text_runs[at], "right") - first
         k = np.repeat(first - np.cumsum(often) + often, often) + np.arange(often.sum())
-        return self.item[k], self.place[k], np.repeat(at, often)
+        return self.item[k], np.repeat(at, often)
 
 
 def alignment_scores(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
@@ -114,35 +113,32 @@ def score_bound(item: np.ndarray, window: np.ndarray) -> float:
 
 def _candidates(docs: DataFrame, block: ItemBlock, least_score: float) -> DataFrame:
     """One row for each passage of a document that shares runs with an item and
-    may reach the least score: the passage's words, and the run's place in the
-    item if there is only one."""
+    may reach the least score, with the passage's words."""
 
     def work(batches):
         for part in slices(batches):
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                 codes = word_codes(text)
-                item, place, at = block.hits(codes)
+                item, at = block.hits(codes)
                 order = np.lexsort((at, item))
-                item, place, at = item[order], place[order], at[order]
+                item, at = item[order], at[order]
                 lengths = np.array([len(block.codes[i]) for i in item])
                 cuts = np.flatnonzero((item[1:] != item[:-1]) | (at[1:] - at[:-1] > lengths[1:])) + 1
                 for hit in np.split(np.arange(len(item)), cuts) if len(item) else ():
                     margin = len(block.codes[item[hit[0]]])
                     window = codes[max(0, at[hit[0]] - margin):at[hit[-1]] + margin + SEED_WORDS]
                     if score_bound(block.codes[item[hit[0]]], window) >= least_score:
-                        only = int(place[hit[0]]) if (place[hit] == place[hit[0]]).all() else None
-                        rows.append((doc_id, int(item[hit[0]]), only, window.tobytes()))
-            columns = zip(*rows) if rows else [[]] * 4
+                        rows.append((doc_id, int(item[hit[0]]), window.tobytes()))
+            columns = zip(*rows) if rows else [[]] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["doc_id", "item", "place", "passage"])
+                pa.int64(), pa.int32(), pa.binary()))], ["doc_id", "item", "passage"])
 
-    return map_texts(docs, work, "doc_id bigint, item int, place int, passage binary")
+    return map_texts(docs, work, "doc_id bigint, item int, passage binary")
 
 
-def _align(candidates: DataFrame, block: ItemBlock) -> DataFrame:
-    """The score of each passage; ``phrase`` is the place of its run if the
-    alignment is worth no more than that run."""
+def _align(candidates: DataFrame, block: ItemBlock, least_score: float) -> DataFrame:
+    """The passages that score enough and are the whole item or more than a phrase."""
     ship_package(candidates.sparkSession)
 
     def work(batches):
@@ -154,42 +150,34 @@ def _align(candidates: DataFrame, block: ItemBlock) -> DataFrame:
                 size = max(1, ALIGNED_CELLS // max(1, len(windows[order[-1]])))
                 now, order = order[-size:], order[:-size]
                 scores[now] = alignment_scores([block.codes[item[k]] for k in now], [windows[k] for k in now])
-            more = scores * [len(block.codes[k]) for k in item] > SEED_WORDS + 0.5
-            phrase = pc.if_else(pa.array(more), pa.scalar(None, pa.int32()), part.column("place"))
+            worth = scores * [len(block.codes[k]) for k in item]
+            kept = pa.array((scores >= least_score) & ((worth > PHRASE_WORDS + 0.5) | (scores == 1)))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "item": part.column("item"), "item_id": pa.array(block.ids[item]),
-                "score": pa.array(scores), "phrase": phrase})
+                "doc_id": part.column("doc_id"), "item_id": pa.array(block.ids[item]), "score": pa.array(scores)}).filter(kept)
 
-    return candidates.mapInArrow(work, "doc_id bigint, item int, item_id bigint, score double, phrase int")
+    return candidates.mapInArrow(work, "doc_id bigint, item_id bigint, score double")
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE,
-                          common_share: float = COMMON_SHARE, block_words: int = BLOCK_WORDS) -> DataFrame:
+                          block_words: int = BLOCK_WORDS) -> DataFrame:
     """(doc_id, item_id, score) for each document and benchmark item (item_id,
     text) that it contains; ``score`` is the alignment's worth as a share of the
     item, 1 for an exact copy.
 
-    Items of fewer than four words, null ones and ones without an id identify no
-    copy, nor does a common phrase of four words that is half of a short item.  Documents that repeat an id give one row with the best score; those
-    without an id share the row of the null id."""
-    spark = docs.sparkSession
+    Items of fewer than three words, null ones and ones without an id identify no
+    copy, nor do four words that are half of a short item.  Documents that repeat
+    an id give one row with the best score; those without an id share the row of
+    the null id."""
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("item_id").cast("bigint").alias("item_id"), "text").distinct()
     sized = items.withColumn("words", F.size(F.split("text", r"\s+")))
     total = sized.agg(F.sum("words")).first()[0] or 0
     blocks = max(1, math.ceil(total / block_words))
-    n_docs = docs.count()
     found = None
     for k in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         block = ItemBlock([(r["item_id"], r["text"]) for r in mine.collect()])
-        path = new_work_path(spark, "benchmark")
-        _align(_candidates(docs, block, least_score), block).where(F.col("score") >= least_score).write.parquet(path)
-        scored = spark.read.parquet(path)
-        common = (scored.where("phrase IS NOT NULL").groupBy("item", "phrase").agg(F.count("*").alias("n"))
-                  .where(F.col("n") > max(1.0, common_share * n_docs)).select("item", "phrase"))
-        # At most one row for each word of the block.
-        scored = scored.join(F.broadcast(common), ["item", "phrase"], "left_anti").select("doc_id", "item_id", "score")
+        scored = _align(_candidates(docs, block, least_score), block, least_score)
         found = scored if found is None else found.unionByName(scored)
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 

@@ -101,3 +101,19 @@ def test_odd_rows(spark, docs_of, rng):
     assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [2, 3, 4, None]
     assert dc.find_benchmark_copies(docs_of([]), benchmark).count() == 0
     assert dc.find_benchmark_copies(docs, benchmark.limit(0)).count() == 0
+
+
+def test_every_copy_is_found_however_many_there_are(spark, docs_of, rng):
+    """All pairs of document and item against the alignment alone, with exact copies of
+    a short item and copies with every fourth word replaced in several documents."""
+    short, long = make_text(rng, 4), make_text(rng, 40)
+    edited = " ".join(f"new{k}" if k % 4 == 3 else w for k, w in enumerate(long.split()))
+    middle = {k: [short, edited, "", long][k % 4] for k in range(32)}
+    texts = {k: f"{make_text(rng, 25)} {copy} {make_text(rng, 25)}" for k, copy in middle.items()}
+    items = {1: short, 2: long}
+    want = {(d, i) for d, text in texts.items() for i, item in items.items()
+            if dc.alignment_scores([dc.word_codes(item)], [dc.word_codes(text)])[0] >= dc.LEAST_SCORE}
+    assert want == {(d, 1) for d in range(0, 32, 4)} | {(d, 2) for d in range(32) if d % 4 in (1, 3)}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    found = dc.find_benchmark_copies(docs_of(texts), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
