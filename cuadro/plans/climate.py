@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadro.functions.columns import threshold_bands
+from cuadro.functions.hashing import seeded_hash32
 from cuadro.functions.names import name_key, trimmed, usual_spelling
 from cuadro.operators import metrics, profile
 from cuadro.operators.encode import one_hot_long, sorted_categories
 from cuadro.operators.kernel import decision_values, fit_rbf_svm
 from cuadro.operators.neighbors import nearest, vote
 from cuadro.operators.split import exact_split
+from cuadro.operators.tables import Rounds
+from cuadro.operators.tuning import FoldSums, cross_errors
 from cuadro.session import new_work_path
 from cuadro.sources.tables import read_table, write_parquet
 
@@ -45,6 +48,10 @@ RULE_RAIN_COEF = 9_000
 RULE_BAND_DROUGHT_COEF = 75_000
 
 TEST_SHARE = 0.3
+# Candidates of the model search and its folds.
+RIDGE_PENALTIES = [0.0, 0.01, 0.1, 1.0]
+TREE_DEPTHS = [2, 4, 6, 8, 10]
+TUNING_FOLDS = 5
 KNN_K = 5
 # Memory for the node statistics of one forest pass: more nodes per pass, fewer passes.
 FOREST_MEMORY_MB = 1024
@@ -245,6 +252,33 @@ def regression_comparison(spark: SparkSession, root: str, table_path: str | None
     return spark.read.parquet(path)
 
 
+def model_tuning(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """Cross-validated squared error of ridge regressions and trees of food output
+    over the training plots, with the best one marked.
+
+    That one is fitted again on all training plots; its squared error on the test
+    plots is written as a table to ``report_path``."""
+    mt = model_table(spark, root)
+    data = Rounds(spark, "climate_tuning").save(
+        _assembled(mt).withColumn("label", F.col(TARGET).cast("double")).withColumn("fold", seeded_hash32(KEY) % TUNING_FOLDS))
+    train, test = (data.where(F.col("part") == part) for part in ("train", "test"))
+    sums = FoldSums(train, FEATURES, "label", "fold")
+    trees = [DecisionTreeRegressor(maxDepth=depth, seed=42) for depth in TREE_DEPTHS]
+    errors = [("ridge", p, sums.cross_error(p)) for p in RIDGE_PENALTIES]
+    errors += [("tree", float(d), e) for d, e in zip(TREE_DEPTHS, cross_errors(train, trees, "label", "fold"))]
+    model, parameter, _ = best = min(errors, key=lambda row: (row[2], row[0], row[1]))
+    if model == "ridge":
+        intercept, slopes = sums.predictor(parameter)
+        predicted = test.withColumn("prediction", sum((F.col(c) * s for c, s in zip(FEATURES, slopes)), F.lit(intercept)))
+    else:
+        predicted = trees[TREE_DEPTHS.index(parameter)].fit(train).transform(test)
+    miss = F.col("label") - F.col("prediction")
+    write_parquet(predicted.agg(F.lit(model).alias("model"), F.lit(parameter).alias("parameter"), F.count("*").alias("n_test"),
+                                F.avg(miss * miss).alias("test_mse")), report_path or new_work_path(spark, "climate_tuning_test"))
+    return spark.createDataFrame([(*row, row == best) for row in errors],
+                                 "model string, parameter double, cv_mse double, chosen boolean")
+
+
 # --- classifiers ------------------------------------------------------------------
 
 def _classes(mt: ModelTable) -> list[str]:

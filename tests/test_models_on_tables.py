@@ -130,3 +130,28 @@ def test_landed_lines_are_all_scored_alike_for_alike_cases(spark, sf01):
     groups = scored.join(valid.drop("ID"), ["file_name", "line_no"]).groupBy(*inputs).agg(
         F.min("probability").alias("low"), F.max("probability").alias("high"))
     assert groups.where("high - low > 1e-12").isEmpty()
+
+
+def test_model_tuning_matches_fits_of_each_fold(spark, sf01, tmp_path):
+    table = {(r["model"], r["parameter"]): r for r in climate.model_tuning(spark, sf01, f"{tmp_path}/report").collect()}
+    assert len(table) == 9 and sum(r["chosen"] for r in table.values()) == 1
+    rows = climate.model_table(spark, sf01).rows.select(
+        "part", *climate.FEATURES, F.col(climate.TARGET).alias("y"),
+        (F.conv(F.substring(F.md5(F.concat(F.lit("42:"), F.col("plot_id").cast("string"))), 1, 8), 16, 10).cast("bigint") % 5)
+        .alias("fold")).toPandas()
+    train = rows[rows.part == "train"]
+    x, y, fold = train[climate.FEATURES].to_numpy(), train["y"].to_numpy(float), train["fold"].to_numpy()
+    for penalty in climate.RIDGE_PENALTIES:
+        squares = 0.0
+        for k in range(5):
+            a, b = x[fold != k], y[fold != k]
+            centred = a - a.mean(0)
+            slopes = np.linalg.solve(centred.T @ centred / len(a) + penalty * np.eye(3), centred.T @ (b - b.mean()) / len(a))
+            squares += ((y[fold == k] - b.mean() - (x[fold == k] - a.mean(0)) @ slopes) ** 2).sum()
+        assert table["ridge", penalty]["cv_mse"] == pytest.approx(squares / len(y), rel=1e-9)
+    assert all(r["cv_mse"] < y.var() for r in table.values())
+    best = min(table.values(), key=lambda r: r["cv_mse"])
+    report = spark.read.parquet(f"{tmp_path}/report").first()
+    assert best["chosen"] and (report["model"], report["parameter"]) == (best["model"], best["parameter"])
+    test = rows[rows.part == "test"]
+    assert report["n_test"] == len(test) and 0 < report["test_mse"] < test["y"].var()
