@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadro.functions.hashing import seeded_unit_hash
-from cuadro.operators import cluster, profile
+from cuadro.operators import cluster, metrics, profile
 from cuadro.operators.clean import CleanModel, fit_clean, fit_medians
 from cuadro.operators.density import dbscan
 from cuadro.operators.encode import one_hot_long, sorted_categories
@@ -263,26 +263,22 @@ def elbow_curve(spark: SparkSession, root: str, k_max: int = 7) -> DataFrame:
 def kmeans_k_search(spark: SparkSession, root: str, k_values=range(2, 8), labels_path: str | None = None) -> DataFrame:
     """Inertia and exact silhouette per k; the highest silhouette (smallest k on
     ties) is chosen and its labels are written as Parquet."""
-    std = standardized(spark, root).persist()
-    results = []
-    best = None
+    store, inertias = Rounds(spark, "music_k_labels"), []
+    std = labelled = Rounds(spark, "music_standardized").save(standardized(spark, root))
     for k in k_values:
         centers, inertia = cluster.kmeans(std, GENRES, k, n_init=KMEANS_STARTS)
-        labelled = cluster.label_rows(std, GENRES, centers, KEY).persist()
-        _, sil = cluster.silhouette(_points(labelled, "cluster"), KEY, "cluster")
-        results.append((k, inertia, sil))
-        if sil is not None and (best is None or sil > best[1]):
-            if best is not None:
-                best[2].unpersist()
-            best = (k, sil, labelled)
-        else:
-            labelled.unpersist()
-    if best is not None:
-        write_parquet(best[2].select(KEY, COUNTRY, "cluster"), labels_path or new_work_path(spark, "music_kmeans_labels"))
-        best[2].unpersist()
-    chosen = None if best is None else best[0]
-    std.unpersist()
-    return spark.createDataFrame([(k, i, s, k == chosen) for k, i, s in results],
+        labelled = store.save(cluster.label_rows(labelled, GENRES, centers, KEY, out=f"k{k}"))
+        inertias.append(inertia)
+    names = [f"k{k}" for k in k_values]
+    points = cluster.weighted_points(labelled, KEY, GENRES, extra=names).select(
+        KEY, *names, cluster.feature_array(GENRES).alias("features"), "w")
+    scores = [score for _, score in cluster.silhouettes(points, KEY, names)]
+    known = [(-score, k) for k, score in zip(k_values, scores) if score is not None]
+    chosen = min(known)[1] if known else None
+    if chosen is not None:
+        write_parquet(labelled.select(KEY, COUNTRY, F.col(f"k{chosen}").alias("cluster")),
+                      labels_path or new_work_path(spark, "music_kmeans_labels"))
+    return spark.createDataFrame([(k, i, s, k == chosen) for k, i, s in zip(k_values, inertias, scores)],
                                  "k int, inertia double, silhouette double, chosen boolean")
 
 
@@ -334,6 +330,39 @@ def ward_clusters(spark: SparkSession, root: str, n_clusters: int = WARD_CLUSTER
     return std.select(KEY, COUNTRY).join(labelled, KEY)
 
 
+# --- comparison of the methods ------------------------------------------------------
+
+def cluster_comparison(spark: SparkSession, root: str, scored_rows: int = SAMPLED_SILHOUETTE_ROWS) -> DataFrame:
+    """k-means, density and Ward clusters of the cleaned survey side by side: how
+    many clusters and noise rows, how tight and how separate they are, and how far
+    they agree with k-means.  The best one has the highest silhouette.
+
+    Silhouettes are averaged over a reproducible sample of about ``scored_rows``
+    rows, each measured against all rows; noise rows are left out."""
+    std = Rounds(spark, "music_standardized").save(standardized(spark, root))
+    centers, _ = cluster.kmeans(std, GENRES, KMEANS_K, n_init=KMEANS_STARTS)
+    points = cluster.weighted_points(std, KEY, GENRES).select(KEY, cluster.feature_array(GENRES).alias("features"), "w")
+    density = dbscan(points, KEY, DBSCAN_SETTINGS[:1]).select(KEY, F.col("cluster").alias("dbscan"))
+    tree, leaves = ward_tree(std, KEY, GENRES, max_leaves=WARD_LEAVES)
+    ward = cut_rows(leaves, tree, KMEANS_K, out="ward").select(KEY, "ward").distinct()
+    rows = Rounds(spark, "music_methods").save(
+        cluster.label_rows(std, GENRES, centers, KEY, out="kmeans").join(density, KEY).join(ward, KEY))
+    methods = ["dbscan", "kmeans", "ward"]
+    members = rows.select("*", *[F.when(F.col(m) >= 0, F.col(m)).alias(f"in_{m}") for m in methods])
+    points = cluster.weighted_points(members, KEY, GENRES, extra=[f"in_{m}" for m in methods]).withColumn(
+        "features", cluster.feature_array(GENRES))
+    sample = points.where(seeded_unit_hash(KEY) < min(1.0, scored_rows / max(1, rows.count())))
+    scores = dict(zip(methods, cluster.silhouettes(points, KEY, [f"in_{m}" for m in methods], left=sample)))
+    best = min(((-s, m) for m, (_, s) in scores.items() if s is not None), default=(None, None))[1]
+    table = []
+    for m in methods:
+        clusters, noise = rows.agg(F.countDistinct(F.when(F.col(m) >= 0, F.col(m))), F.count_if(F.col(m) < 0)).first()
+        inertia = cluster.cluster_inertia(rows.where(F.col(m) >= 0), GENRES, label=m)
+        table.append((m, clusters, noise, inertia, scores[m][1], metrics.adjusted_rand(rows, "kmeans", m), m == best))
+    return spark.createDataFrame(table, "method string, n_clusters bigint, n_noise bigint, inertia double, "
+                                        "silhouette double, agreement double, best boolean")
+
+
 # --- t-SNE maps ----------------------------------------------------------------------
 
 def tsne_map(spark: SparkSession, root: str) -> DataFrame:
