@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,12 @@ def map_texts(docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
     ship_package(docs.sparkSession)
     narrow = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                          F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return narrow.mapInArrow(work, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_other_stages()
+        yield from work(batches)
+
+    return narrow.mapInArrow(run, schema)
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -70,12 +76,21 @@ class WordCache(dict):
 _HELD: dict = {}
 
 
-def held(make: Callable, *args):
-    """``make(*args)``, made once and kept until this worker asks for another.
+def _forget_other_stages() -> None:
+    """Let go of what this worker held for another stage.
 
-    Workers serve one stage after the other, and each stage's tables and caches
-    would otherwise stay in memory."""
-    if (make, args) not in _HELD:
+    Workers serve one stage after the other, and the tables and caches of each
+    would otherwise add up."""
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if _HELD.get("stage") != stage:
         _HELD.clear()
+        _HELD["stage"] = stage
+        pa.default_memory_pool().release_unused()
+
+
+def held(make: Callable, *args):
+    """``make(*args)``, made once and kept for this worker's tasks of the same stage."""
+    if (make, args) not in _HELD:
         _HELD[make, args] = make(*args)
     return _HELD[make, args]

@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadro.llm.batches import WordCache, held, map_texts, slices
+from cuadro.llm.batches import map_texts, slices
 from cuadro.operators.graph import connected_components
 from cuadro.session import new_work_path
 
@@ -58,7 +58,7 @@ def shingles(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
     words = text.encode("utf-8", "replace").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    codes = np.fromiter(map(held(WordCache, xxhash.xxh3_64_intdigest).__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(width, len(codes))
     runs = np.full(len(codes) - width + 1, width, np.uint64)
     for k in range(width):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
+from cuadro.llm import batches as batches_module
 from cuadro.llm import bpe
-from cuadro.llm.batches import held, tokenizer_json
+from cuadro.llm.batches import held, map_texts, tokenizer_json
 from tests.llm.conftest import make_text
 
 
@@ -44,8 +46,12 @@ def test_empty_tables(spark, docs_of, tmp_path):
     assert corpus_pipeline.run(spark, root).count() == 0
 
 
-def test_workers_hold_one_thing_at_a_time():
-    first = held(dict, (("a", 1),))
-    assert held(dict, (("a", 1),)) is first
-    held(dict, (("b", 2),))
-    assert held(dict, (("a", 1),)) is not first
+def test_workers_hold_things_for_one_stage(spark, docs_of):
+    def count(batches):
+        for batch in batches:
+            held(str, len(batches_module._HELD))
+            yield pa.RecordBatch.from_pydict({"kept": [len(batches_module._HELD)]})
+
+    docs = docs_of({1: "uno"}).coalesce(1)
+    # The stage itself and one thing, however many stages the worker has served.
+    assert [map_texts(docs, count, "kept bigint").first()[0] for _ in range(3)] == [2, 2, 2]
