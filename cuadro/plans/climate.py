@@ -355,8 +355,8 @@ def _svm(mt: ModelTable) -> tuple[DataFrame, list[str]]:
     # gamma = 1 / (d * variance of all scaled training cells)
     stats = train.select(F.explode(F.array(*FEATURES)).alias("v")).agg(F.var_pop("v").alias("var")).first()
     gamma = 1.0 / (len(FEATURES) * stats["var"]) if stats["var"] else 1.0
-    fmap, model = fit_rbf_svm(train, FEATURES, "band_idx", gamma)
-    scored = decision_values(data.where(F.col("part") == "test"), FEATURES, fmap, model, [KEY, "band"])
+    model = fit_rbf_svm(train, FEATURES, "band_idx", len(labels), gamma)
+    scored = decision_values(data.where(F.col("part") == "test"), FEATURES, model, [KEY, "band"])
     pred = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("pred_index") + 1)
     return scored.select(KEY, F.col("band").alias("actual"), pred.alias("predicted"),
                          F.array_max("margins").alias("margin"), "margins"), labels

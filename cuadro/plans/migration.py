@@ -20,7 +20,7 @@ from cuadro.functions.hashing import seeded_unit_hash
 from cuadro.functions.names import name_key, trimmed, usual_spelling
 from cuadro.operators import dedupe, encode, metrics, profile
 from cuadro.operators.split import hash_split
-from cuadro.operators.tables import merge_latest
+from cuadro.operators.tables import Rounds, merge_latest
 from cuadro.session import new_work_path
 from cuadro.sources.csv_lines import (
     drop_header_lines,
@@ -29,7 +29,7 @@ from cuadro.sources.csv_lines import (
     line_kind,
     parsed_columns,
 )
-from cuadro.sources.tables import read_table, roundtrip_parquet
+from cuadro.sources.tables import read_table, roundtrip_parquet, write_parquet
 
 RECORDS = "migration_records"
 LINES = "migration_csv_lines"
@@ -265,20 +265,23 @@ def _model_rows(spark: SparkSession, root: str) -> DataFrame:
     return df.where(complete)
 
 
-def logistic_predictions(spark: SparkSession, root: str) -> DataFrame:
+def logistic_predictions(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     """Held-out predictions of a logistic model of ``label``.
 
     Reason indicators (least frequent dropped) and the eight numbers are the
-    features; test rows are those whose id hashes below 0.2, the rest train."""
+    features; test rows are those whose id hashes below 0.2, the rest train.  The
+    mean absolute error on the test rows is written as a table to ``report_path``."""
     rows = _model_rows(spark, root)
     assembled = _reason_features(rows).withColumn("_test", seeded_unit_hash("id") < 0.2)
     assembled = assembled.select("id", F.col("label").cast("double").alias("label_d"), "label", "features", "_test")
     train = assembled.where(~F.col("_test"))
     test = assembled.where(F.col("_test"))
     model = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=100).fit(train)
-    scored = model.transform(test)
-    return scored.select("id", "label", F.col("prediction").cast("double"),
-                         vector_to_array("probability").getItem(1).alias("probability"))
+    scored = Rounds(spark, "logistic_scores").save(model.transform(test).select(
+        "id", "label", F.col("prediction").cast("double"), vector_to_array("probability").getItem(1).alias("probability")))
+    write_parquet(scored.agg(F.count("*").alias("n"), F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae")),
+                  report_path or new_work_path(spark, "logistic_error"))
+    return scored
 
 
 def logistic_test_error(spark: SparkSession, root: str) -> DataFrame:

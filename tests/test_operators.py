@@ -348,3 +348,56 @@ def test_correlation_of_gaps_and_constants(spark):
     assert got["a", "b"] == (3, pytest.approx(np.corrcoef([1, 2, 3], [2, 4, 7])[0, 1]))
     assert got["a", "c"] == (3, None)
     assert got["b", "c"] == (5, None)
+
+
+def test_no_cluster_stays_empty(spark):
+    from cuadro.operators.cluster import refine_to_fixed_point
+
+    df = spark.createDataFrame([(float(x),) for x in (0, 1, 2, 10, 11, 30)], "x double")
+    # No row is near the last center.
+    means, sizes = refine_to_fixed_point(df, ["x"], np.array([[1.0], [11.0], [500.0]]))
+    assert sorted(means[:, 0]) == [1.0, 10.5, 30.0] and (sizes > 0).all()
+    with pytest.raises(ValueError):
+        refine_to_fixed_point(df.limit(1), ["x"], np.array([[0.0], [5.0]]))
+
+
+def test_kernel_classifier_reaches_the_least_cost(spark):
+    """Rings that no line parts; no small change of the weights lowers the cost."""
+    from cuadro.operators.kernel import decision_values, fit_rbf_svm
+
+    rng = np.random.default_rng(12)
+    angle, label = rng.uniform(0, 2 * np.pi, 600), np.arange(600) % 3
+    x = (1 + 2 * label + rng.normal(0, 0.2, 600))[:, None] * np.c_[np.cos(angle), np.sin(angle)]
+    df = spark.createDataFrame([(i, *map(float, x[i]), int(label[i])) for i in range(600)], "id long, a double, b double, y int")
+    model = fit_rbf_svm(df, ["a", "b"], "y", 3, gamma=0.5, n_components=60)
+    z = model.mapped(x)
+
+    def cost(weights, k):
+        y = np.where(label == k, 1, -1)
+        return weights[:-1] @ weights[:-1] / 2 + (np.maximum(0, 1 - y * (z @ weights)) ** 2).sum()
+
+    for k in range(3):
+        best = cost(model.weights[:, k], k)
+        assert all(cost(model.weights[:, k] + rng.normal(0, 1e-3, 61), k) > best for _ in range(20))
+    scored = decision_values(df, ["a", "b"], model, ["id", "y"]).toPandas()
+    assert (scored["pred_index"] == scored["y"]).mean() > 0.97
+
+
+def test_adjusted_rand_index(spark):
+    df = spark.createDataFrame([(0, 5, 1), (0, 5, 2), (1, 6, 1), (1, 6, 2)], "a int, b int, c int")
+    assert metrics.adjusted_rand(df, "a", "b") == 1.0 and metrics.adjusted_rand(df, "a", "c") == pytest.approx(-0.5)
+
+
+def test_silhouettes_of_several_groupings_with_gaps(spark):
+    rng = np.random.default_rng(3)
+    x, g, h = rng.normal(size=(50, 2)), rng.integers(0, 3, 50), rng.integers(0, 2, 50)
+    rows = [(i, x[i].tolist(), 1, int(g[i]), None if i < 7 else int(h[i]), 4) for i in range(50)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, w long, g int, h int, one int")
+    both = cluster.silhouettes(df, "id", ["g", "h", "one"], block_rows=20)
+    assert [n for n, _ in both] == [50, 43, 50] and both[2][1] is None
+    for (_, score), (use, labels) in zip(both, ((slice(None), g), (slice(7, None), h))):
+        p, labels = x[use], labels[use]
+        d = np.sqrt(((p[:, None] - p[None]) ** 2).sum(-1))
+        a = np.array([d[i, labels == labels[i]].sum() / ((labels == labels[i]).sum() - 1) for i in range(len(p))])
+        b = np.array([min(d[i, labels == k].mean() for k in set(labels) - {labels[i]}) for i in range(len(p))])
+        assert score == pytest.approx(float(((b - a) / np.maximum(a, b)).mean()))
