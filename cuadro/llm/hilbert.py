@@ -121,8 +121,18 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
                     (F.col("place") - first).alias("slot")))
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write ``docs`` as Parquet, one folder per shard, rows in slot order."""
-    places = assigned.select(F.col("doc_id").alias(id_col), "shard", "slot")
-    (docs.join(places, id_col).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .drop("slot").write.partitionBy("shard").parquet(path))
+def write_shards(docs: DataFrame, assigned: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Write ``docs`` as Parquet, one folder per shard, rows in slot order.
+
+    Every row is written once: those that share id and text take the places of
+    that id and text in turn, and so do rows without an id.  A column ``shard`` of
+    ``docs`` gives way to the new one."""
+    docs = docs.drop("shard")
+    crc = F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+    turn = lambda order: F.row_number().over(Window.partitionBy("_id", "_crc").orderBy(order))
+    rows = docs.select("*", F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_id"), crc.alias("_crc"))
+    places = assigned.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"),
+                             F.col("text_crc32").alias("_crc"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
+    (rows.withColumn("_turn", turn("_id")).join(places.withColumn("_turn", turn("_shard")), ["_id", "_crc", "_turn"])
+     .repartitionByRange("_shard", "_slot").sortWithinPartitions("_shard", "_slot")
+     .select(*docs.columns, F.col("_shard").alias("shard")).write.partitionBy("shard").parquet(path))

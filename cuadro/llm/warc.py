@@ -68,8 +68,9 @@ def digest(content: str) -> str:
 
 
 def fields(pairs) -> str:
-    """Header lines; names without a value are left out."""
-    return "".join(f"{name}: {value}\r\n" for name, value in pairs if value is not None)
+    """Header lines; names without a value are left out, and a value with line
+    breaks stays on one line."""
+    return "".join(f"{name}: {' '.join(str(value).splitlines())}\r\n" for name, value in pairs if value is not None)
 
 
 def derived_records(source_id: str, target_uri: str | None, http_headers: str | None, payload: str | None,
@@ -115,13 +116,14 @@ def derive_records(responses: DataFrame, created: str) -> DataFrame:
 
 
 def page_responses(pages: DataFrame) -> DataFrame:
-    """Stored pages (page_id, url, html) as responses, each with an identifier
-    made from its page id and address."""
-    key = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), F.coalesce("url", F.lit(""))))
+    """Stored pages (page_id, url, html) as responses without HTTP headers, each with
+    an identifier made from all three.  Repeated rows are the same response."""
+    known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    key = F.md5(F.concat_ws(" ", known("page_id"), known("url"), F.md5(known("html").cast("binary"))).cast("binary"))
     part = lambda start, length: F.substring(key, start, length)
     name = F.concat_ws("-", part(1, 8), part(9, 4), part(13, 4), part(17, 4), part(21, 12))
     return pages.select(F.concat(F.lit("<urn:uuid:"), name, F.lit(">")).alias("record_id"),
-                        F.col("url").alias("target_uri"), F.lit("Content-Type: text/html").alias("http_headers"),
+                        F.col("url").alias("target_uri"), F.lit(None).cast("string").alias("http_headers"),
                         F.col("html").alias("payload"))
 
 

@@ -144,3 +144,26 @@ def test_written_files_hold_whole_records(spark):
         assert head.startswith(b"WARC/1.1\r\n") and left[size:size + 4] == b"\r\n\r\n"
         left, found = left[size + 4:], found + 1
     assert found == 42
+
+
+def test_each_row_is_written_once(spark):
+    rows = [(1, "uno", "a"), (1, "uno", "b"), (1, "dos", "c"), (None, "tres", "d"), (None, None, "e"), (2, None, "f"), (None, "tres", "g")]
+    docs = spark.createDataFrame([(i, t, "es", s, 7) for i, t, s in rows], "doc_id bigint, text string, lang string, source string, shard int")
+    path = new_work_path(spark, "shards")
+    hilbert.write_shards(docs, hilbert.assign_shards(docs, 3), path)
+    stored = spark.read.parquet(path)
+    assert sorted((r["source"], r["doc_id"], r["text"]) for r in stored.collect()) == [(s, i, t) for i, t, s in rows]
+    assert sorted(r["count"] for r in stored.groupBy("shard").count().collect()) == [2, 2, 3]
+
+
+def test_records_of_odd_pages(spark):
+    pages = [(None, "http://a/", "<p>x"), (None, "http://a/", "<p>y"), (None, None, None), (3, "http://a/\r\nWARC-Type: response", "z"),
+             (3, "http://b/", "z"), (3, "http://b/", "z")]
+    responses = warc.page_responses(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    records = warc.derive_records(responses, "2024-05-01T00:00:00Z").collect()
+    # The repeated page is the same response, so its records are the same too.
+    assert len(records) == 12 and len({r["record_id"] for r in records}) == 10
+    for r in records:
+        names = [line.split(":")[0] for line in r["headers"].split("\r\n")[1:] if line]
+        assert len(names) == len(set(names)) and "source-header" not in r["content"]
+    assert warc.derive_records(responses.limit(0), "2024-05-01T00:00:00Z").count() == 0
