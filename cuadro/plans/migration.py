@@ -163,13 +163,14 @@ def main_countries(spark: SparkSession, root: str) -> DataFrame:
     Spelling variants are one country, shown in its most frequent spelling."""
     roles = F.array(*(F.struct(F.lit(c).alias("role"), trimmed(c).alias("spelling")) for c in ("origen", "destino")))
     named = (records(spark, root).select("id", F.inline(roles)).where("spelling <> ''")
-             .withColumn("key", name_key("spelling")))
-    spellings = (named.groupBy("role", "key", "spelling").agg(F.count("*").alias("n"))
-                 .groupBy("role", "key").agg(usual_spelling("n", "spelling").alias("country")))
-    cases = (named.groupBy("role", "key", "id").agg(F.count("*").alias("n"))
+             .groupBy("role", "spelling", "id").agg(F.count("*").alias("n")))
+    spellings = Rounds(spark, "country_spellings").save(
+        named.groupBy("role", "spelling").agg(F.sum("n").alias("n")).withColumn("key", name_key("spelling")))
+    countries = spellings.groupBy("role", "key").agg(usual_spelling("n", "spelling").alias("country"))
+    cases = (named.join(spellings.drop("n"), ["role", "spelling"]).groupBy("role", "key", "id").agg(F.sum("n").alias("n"))
              .groupBy("role", "key").agg(F.sum("n").alias("n_records"), F.count("*").alias("n_cases")))
     place = F.rank().over(Window.partitionBy("role").orderBy(F.desc("n_cases")))
-    return cases.join(spellings, ["role", "key"]).select(
+    return cases.join(countries, ["role", "key"]).select(
         "role", "country", "n_records", "n_cases", place.cast("bigint").alias("rank"))
 
 
@@ -233,10 +234,9 @@ def reason_index(spark: SparkSession, root: str) -> DataFrame:
 def reason_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Long-form reason indicators without the rarest reason: one row per record
     with a reason and per position 0 ... m - 2."""
-    df = records(spark, root).where(F.col("razon").isNotNull())
-    model = encode.frequency_indexer("razon", "reason_index").fit(df)
-    width = len(model.labels) - 1
-    indexed = model.transform(df.select("id", "razon"))
+    index = Rounds(spark, "reason_index").save(reason_index(spark, root).drop("frequency"))
+    width = index.count() - 1
+    indexed = records(spark, root).select("id", "razon").join(index, "razon")
     positions = F.explode(F.sequence(F.lit(0), F.lit(width - 1))) if width > 0 else F.explode(F.array().cast("array<int>"))
     exploded = indexed.select("id", "razon", "reason_index", positions.alias("position"))
     return exploded.select("id", "razon", F.col("position").cast("int"),
