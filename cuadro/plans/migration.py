@@ -29,6 +29,7 @@ from cuadro.sources.csv_lines import (
     line_kind,
     parsed_columns,
 )
+from cuadro.sources.files import read_csv
 from cuadro.sources.tables import read_table, roundtrip_parquet, write_parquet
 
 RECORDS = "migration_records"
@@ -295,6 +296,15 @@ def logistic_test_error(spark: SparkSession, root: str) -> DataFrame:
                                  "n bigint, mae double, accuracy double, auc double")
 
 
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The typed records of the migration CSV files under ``path``, each with its
+    folder; a line that is no record stands whole in ``rejected``."""
+    types = {"text": "string", "int": "bigint", "decimal": "double"}
+    schema = ", ".join(f"`{name}` {types[kind]}" for name, kind in zip(CSV_COLUMNS, CSV_KINDS))
+    table = read_csv(spark, path, schema, rejected="rejected")
+    return table.withColumn("folder", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+
+
 def score_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """The probability that each valid landed line ends in a move, from a logistic
     model of all complete records.

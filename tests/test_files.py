@@ -34,3 +34,14 @@ def test_csv_with_a_schema_rejects_fields_that_do_not_parse(spark, tmp_path):
     path.write_text("id,name\n1,a\nx,b\n", encoding="utf-8")
     with pytest.raises(Exception, match="MALFORMED"):
         read_csv(spark, str(path), "id bigint, name string").collect()
+
+
+def test_rejected_lines_are_kept_whole(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text("id,name\n1,a\nx,b\n2\n3,c,d\nid,name\n4,\n", encoding="utf-8")
+    table = read_csv(spark, str(path), "id bigint, name string", rejected="bad")
+    good = sorted(tuple(r)[:2] for r in table.collect() if r["bad"] is None)
+    assert good == [(1, "a"), (4, None)]
+    assert sorted(r["bad"] for r in table.collect() if r["bad"]) == ["2", "3,c,d", "id,name", "x,b"]
+    with pytest.raises(ValueError):
+        read_csv(spark, str(path), rejected="bad")
