@@ -137,6 +137,19 @@ def test_feature_vectors_of_complete_records(spark, sf01, tmp_path):
     assert sorted((r["id"], *r["features"]) for r in got) == want
 
 
+def test_feature_vectors_name_the_gaps_of_a_record(spark, tmp_path):
+    numbers = ", ".join(f"{c} double" for c in migration.SOCIO_ECONOMIC)
+    whole = [float(k) for k in range(8)]
+    rows = [("a", "work", *whole), ("b", "work", *whole), ("c", "war", *whole), ("d", None, None, *whole[1:]),
+            ("e", "study", *whole[:7], float("nan"))]
+    spark.createDataFrame(rows, f"id string, razon string, {numbers}").write.parquet(f"{tmp_path}/migration_records.parquet")
+    got = {r["id"]: (r["features"], r["missing"]) for r in migration.feature_vectors(spark, str(tmp_path)).collect()}
+    assert got == {"a": ([1.0, 0.0, *whole], []), "b": ([1.0, 0.0, *whole], []), "c": ([0.0, 0.0, *whole], []),
+                   "d": (None, ["razon", migration.SOCIO_ECONOMIC[0]]), "e": (None, [migration.SOCIO_ECONOMIC[7]])}
+    with pytest.raises(ValueError):
+        migration.feature_vectors(spark, str(tmp_path), strict=True)
+
+
 def test_describe_matches_pandas(spark, sf01):
     df = migration.records(spark, sf01).toPandas()
     got = {(r["statistic"], r["column_name"]): r["value"] for r in migration.describe(spark, sf01).collect()}
