@@ -401,3 +401,13 @@ def test_silhouettes_of_several_groupings_with_gaps(spark):
         a = np.array([d[i, labels == labels[i]].sum() / ((labels == labels[i]).sum() - 1) for i in range(len(p))])
         b = np.array([min(d[i, labels == k].mean() for k in set(labels) - {labels[i]}) for i in range(len(p))])
         assert score == pytest.approx(float(((b - a) / np.maximum(a, b)).mean()))
+
+
+def test_silhouette_sends_one_row_for_each_pair_of_row_and_block(spark, monkeypatch):
+    rows, tables = np.random.default_rng(4).normal(size=(60, 2)), []
+    df = spark.createDataFrame([(i, x.tolist(), 1, str(i % 20)) for i, x in enumerate(rows)],
+                               "id bigint, features array<double>, w bigint, g string")
+    join = cluster.block_tables
+    monkeypatch.setattr(cluster, "block_tables", lambda *args: tables.append(join(*args)) or tables[-1])
+    n, _ = cluster.silhouette(df, "id", "g", block_rows=30)
+    assert n == 60 and tables[0].count() == 60 * 2
