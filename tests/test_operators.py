@@ -403,6 +403,14 @@ def test_silhouettes_of_several_groupings_with_gaps(spark):
         assert score == pytest.approx(float(((b - a) / np.maximum(a, b)).mean()))
 
 
+def test_kmeans_for_several_numbers_of_clusters_shares_its_passes(spark):
+    x = np.random.default_rng(3).normal(size=(300, 2)) + np.repeat([[0, 0], [9, 0], [0, 9]], 100, axis=0)
+    df = spark.createDataFrame(x.tolist(), "a double, b double").persist()
+    each = cluster.kmeans_each(df, ["a", "b"], [1, 2, 3], n_init=3)
+    assert [len(centers) for centers, _ in each] == [1, 2, 3]
+    assert [cost for _, cost in each] == pytest.approx([cluster.kmeans(df, ["a", "b"], k, n_init=3)[1] for k in (1, 2, 3)])
+
+
 def test_silhouette_sends_one_row_for_each_pair_of_row_and_block(spark, monkeypatch):
     rows, tables = np.random.default_rng(4).normal(size=(60, 2)), []
     df = spark.createDataFrame([(i, x.tolist(), 1, str(i % 20)) for i, x in enumerate(rows)],
