@@ -163,42 +163,46 @@ def scale_by_train_std(spark: SparkSession, root: str) -> DataFrame:
     return model_table(spark, root).rows.select(KEY, "part", *FEATURES)
 
 
-def _training_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """Training rows with a country as columns x0, x1, ... and the column names.
+def _training_columns(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(country, n) of the training rows that have a country, and one row with
+    their number ``n`` and each feature's mean and variance.
 
-    Names differ only in case or accents for some countries, so the matrix uses
-    positional column names and the real names travel beside it."""
+    An indicator's mean is its country's share of the rows, so the indicators need
+    no columns of their own, however many countries there are."""
     mt = model_table(spark, root)
     train = mt.rows.where((F.col("part") == "train") & F.col(COUNTRY).isNotNull())
-    cats = sorted_categories(train, COUNTRY)[1:]
-    cols = [(F.col(COUNTRY) == F.lit(c)).cast("double") for c in cats] + [F.col(c) for c in FEATURES]
-    names = [f"{COUNTRY}_{c}" for c in cats] + FEATURES
-    return train.select(*[c.alias(f"x{i}") for i, c in enumerate(cols)]), names
+    moments = [f(c).alias(f"{name}_{c}") for c in FEATURES for name, f in (("mean", F.avg), ("var", F.var_pop))]
+    return (train.groupBy(COUNTRY).agg(F.count(F.lit(1)).alias("n")), train.agg(F.count(F.lit(1)).alias("n"), *moments))
 
 
 def feature_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean of every column of the scaled training matrix, indicators included."""
-    matrix, names = _training_matrix(spark, root)
-    row = matrix.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(names))]).first()
-    return spark.createDataFrame([(c, row[f"m{i}"]) for i, c in enumerate(names)], "feature string, mean double")
+    countries, numbers = _training_columns(spark, root)
+    numbers = numbers.first()
+    first = countries.agg(F.min(COUNTRY)).first()[0]
+    shares = countries.where(F.col(COUNTRY) != F.lit(first)).select(
+        F.concat(F.lit(f"{COUNTRY}_"), COUNTRY).alias("feature"), (F.col("n") / F.lit(numbers["n"])).alias("mean"))
+    return shares.unionByName(spark.createDataFrame([(c, numbers[f"mean_{c}"]) for c in FEATURES], "feature string, mean double"))
 
 
 def matrix_std(spark: SparkSession, root: str) -> DataFrame:
     """Population deviation of all cells of the scaled training matrix together.
 
-    Per-column count, mean and variance come from one aggregate and are pooled
-    (law of total variance), so no cell is exploded into its own row."""
-    matrix, names = _training_matrix(spark, root)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(len(names)):
-        aggs += [F.avg(f"x{i}").alias(f"m{i}"), F.var_pop(f"x{i}").alias(f"v{i}")]
-    row = matrix.agg(*aggs).first()
-    n, d = int(row["n"]), len(names)
+    The columns' means and variances are pooled (law of total variance), so no cell
+    is exploded into its own row."""
+    countries, numbers = _training_columns(spark, root)
+    numbers = numbers.first()
+    n = numbers["n"]
     if n == 0:
         return spark.createDataFrame([(0, None)], "n_cells bigint, std double")
-    means = [row[f"m{i}"] for i in range(d)]
-    grand = sum(means) / d
-    var = sum(row[f"v{i}"] + (means[i] - grand) ** 2 for i in range(d)) / d
+    found = countries.agg(F.count(F.lit(1)).alias("countries"), F.min_by("n", COUNTRY).alias("first")).first()
+    indicators, share = found["countries"] - 1, 1 - found["first"] / n
+    d = indicators + len(FEATURES)
+    means = [numbers[f"mean_{c}"] for c in FEATURES]
+    grand = (share + sum(means)) / d
+    # An indicator of mean p adds p (1 - p) + (p - grand)^2 = p (1 - 2 grand) + grand^2.
+    var = (share * (1 - 2 * grand) + indicators * grand ** 2
+           + sum(numbers[f"var_{c}"] + (m - grand) ** 2 for c, m in zip(FEATURES, means))) / d
     return spark.createDataFrame([(n * d, var ** 0.5)], "n_cells bigint, std double")
 
 

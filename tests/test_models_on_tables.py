@@ -155,3 +155,16 @@ def test_model_tuning_matches_fits_of_each_fold(spark, sf01, tmp_path):
     assert best["chosen"] and (report["model"], report["parameter"]) == (best["model"], best["parameter"])
     test = rows[rows.part == "test"]
     assert report["n_test"] == len(test) and 0 < report["test_mse"] < test["y"].var()
+
+
+def test_matrix_deviation_needs_no_column_for_each_country(spark, tmp_path):
+    rows = [(i, f"c{i % 900}", float(i % 7), float(i % 11), i % 5, 1000 * i) for i in range(3000)]
+    spark.createDataFrame(rows, "plot_id bigint, pais string, temperatura_promedio double, cambio_lluvias double, "
+                                "frecuencia_sequias int, produccion_alimentos bigint").write.parquet(f"{tmp_path}/crop_climate.parquet")
+    table = climate.model_table(spark, str(tmp_path)).rows.where("part = 'train'").toPandas()
+    names = sorted(table["pais"].unique())[1:]
+    cells = np.c_[table["pais"].to_numpy()[:, None] == np.array(names), table[climate.FEATURES]].astype(float)
+    got = climate.matrix_std(spark, str(tmp_path)).first()
+    assert got["n_cells"] == cells.size and got["std"] == pytest.approx(cells.std())
+    means = {r["feature"]: r["mean"] for r in climate.feature_means(spark, str(tmp_path)).collect()}
+    assert means == pytest.approx(dict(zip([f"pais_{c}" for c in names] + climate.FEATURES, cells.mean(0))))
