@@ -1,7 +1,7 @@
 """Streaming versions of two migration reports.
 
-Both read Parquet files as they land in a folder (oldest first, a bounded
-number per micro-batch) and keep their totals in a snapshot table:
+Both read Parquet files as they land in a folder (oldest first, up to a total
+size per micro-batch, so that many small files need few batches) and keep their totals in a snapshot table:
 
 * reasons by origin region: running record counts per (Region, razon);
 * landed-line quality: running header / valid / bad line counts per file.
@@ -18,25 +18,29 @@ from cuadro.sources.csv_lines import line_kind
 from cuadro.streaming.running_counts import read_counts, run_counts
 
 
-def _landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+#: Bytes of the files that one micro-batch takes.
+BATCH_BYTES = 1 << 30
+
+
+def _landing(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def reasons_by_region_stream(spark: SparkSession, folder: str, schema: StructType, table_path: str,
-                             checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                             checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process the migration-record files landed in ``folder`` so far and return
     the running (Region, razon, count) table."""
-    stream = _landing(spark, folder, schema, files_per_batch).select(region_column().alias("Region"), "razon")
+    stream = _landing(spark, folder, schema, batch_bytes).select(region_column().alias("Region"), "razon")
     run_counts(spark, stream, ["Region", "razon"], [F.count(F.lit(1)).alias("count")], table_path, checkpoint)
     return read_counts(spark, table_path).select("Region", "razon", F.col("count").cast("bigint"))
 
 
 def line_quality_stream(spark: SparkSession, folder: str, schema: StructType, table_path: str,
-                        checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                        checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process the landed-line files in ``folder`` so far and return the running
     per-file header / valid / bad counts."""
     kind = line_kind(CSV_HEADER, CSV_KINDS)
-    stream = _landing(spark, folder, schema, files_per_batch).select("file_name", "received_at", kind.alias("kind"))
+    stream = _landing(spark, folder, schema, batch_bytes).select("file_name", "received_at", kind.alias("kind"))
     aggs = [
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("kind") == "header").alias("n_headers"),
