@@ -145,7 +145,8 @@ def model_table(spark: SparkSession, root: str) -> ModelTable:
     for c in NUMERIC[1:]:
         usable = usable.where(F.col(c).isNotNull())
     n = usable.count()
-    split = exact_split(usable, KEY, TEST_SHARE, n_rows=n).persist()
+    # Ranking leaves the rows in few parts; every core should take part in what follows.
+    split = exact_split(usable, KEY, TEST_SHARE, n_rows=n).repartition(spark.sparkContext.defaultParallelism, KEY).persist()
     sd = split.where(F.col("part") == "train").agg(*[F.stddev_pop(c).alias(c) for c in FEATURES]).first()
     scales = {c: (sd[c] if sd[c] else 1.0) for c in FEATURES}
     scaled = split.select(KEY, COUNTRY, "part", TARGET, band(TARGET).alias("band"),

@@ -168,3 +168,8 @@ def test_matrix_deviation_needs_no_column_for_each_country(spark, tmp_path):
     assert got["n_cells"] == cells.size and got["std"] == pytest.approx(cells.std())
     means = {r["feature"]: r["mean"] for r in climate.feature_means(spark, str(tmp_path)).collect()}
     assert means == pytest.approx(dict(zip([f"pais_{c}" for c in names] + climate.FEATURES, cells.mean(0))))
+
+
+def test_model_rows_are_spread_over_all_cores(spark, sf01):
+    rows = climate.model_table(spark, sf01).rows
+    assert rows.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
