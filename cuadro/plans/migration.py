@@ -20,7 +20,7 @@ from cuadro.functions.hashing import seeded_unit_hash
 from cuadro.functions.names import name_key, trimmed, usual_spelling
 from cuadro.operators import dedupe, encode, metrics, profile
 from cuadro.operators.split import hash_split
-from cuadro.operators.tables import Rounds, merge_latest
+from cuadro.operators.tables import Rounds, merge_latest, task_count
 from cuadro.session import new_work_path
 from cuadro.sources.csv_lines import (
     drop_header_lines,
@@ -163,12 +163,14 @@ def main_countries(spark: SparkSession, root: str) -> DataFrame:
 
     Spelling variants are one country, shown in its most frequent spelling."""
     roles = F.array(*(F.struct(F.lit(c).alias("role"), trimmed(c).alias("spelling")) for c in ("origen", "destino")))
-    named = (records(spark, root).select("id", F.inline(roles)).where("spelling <> ''")
-             .groupBy("role", "spelling", "id").agg(F.count("*").alias("n")))
+    named = records(spark, root).select("id", F.inline(roles)).where("spelling <> ''")
     spellings = Rounds(spark, "country_spellings").save(
-        named.groupBy("role", "spelling").agg(F.sum("n").alias("n")).withColumn("key", name_key("spelling")))
+        named.groupBy("role", "spelling").agg(F.count("*").alias("n")).withColumn("key", name_key("spelling")))
     countries = spellings.groupBy("role", "key").agg(usual_spelling("n", "spelling").alias("country"))
-    cases = (named.join(spellings.drop("n"), ["role", "spelling"]).groupBy("role", "key", "id").agg(F.sum("n").alias("n"))
+    # A task that counts cases holds their ids, so larger tables get more tasks.
+    n_tasks = task_count(spellings.agg(F.sum("n")).first()[0])
+    cases = (named.join(spellings.drop("n"), ["role", "spelling"]).repartition(n_tasks, "id")
+             .groupBy("role", "key", "id").agg(F.count("*").alias("n"))
              .groupBy("role", "key").agg(F.sum("n").alias("n_records"), F.count("*").alias("n_cases")))
     place = F.rank().over(Window.partitionBy("role").orderBy(F.desc("n_cases")))
     return cases.join(countries, ["role", "key"]).select(
