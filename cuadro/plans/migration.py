@@ -328,13 +328,17 @@ def score_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     other weights, so they do not train; lines with such a reason, or an unknown
     one, are scored by their numbers."""
     complete = _model_rows(spark, root).select("razon", *SOCIO_ECONOMIC, F.col("label").cast("double").alias("label"))
-    mixed = complete.groupBy("razon").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    mixed = Rounds(spark, "mixed_reasons").save(complete.groupBy("razon").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low < high"))
+    # Every training step reads its task's rows again, so larger tables get more tasks.
+    n_tasks = max(spark.sparkContext.defaultParallelism, task_count(mixed.agg(F.sum("n")).first()[0]))
+    train = complete.join(mixed.select("razon"), "razon", "left_semi").repartition(n_tasks)
     model = Pipeline(stages=[
         StringIndexer(inputCol="razon", outputCol="reason_index", handleInvalid="keep"),
         OneHotEncoder(inputCol="reason_index", outputCol="reason"),
         VectorAssembler(inputCols=["reason", *SOCIO_ECONOMIC], outputCol="features"),
         LogisticRegression(maxIter=1000, tol=1e-9),
-    ]).fit(complete.join(mixed.select("razon"), "razon", "left_semi"))
+    ]).fit(train)
     numbers = [F.col(name).cast("double").alias(c) for name, c in zip(CSV_COLUMNS[5:], SOCIO_ECONOMIC)]
     landed = valid_records(lines(spark, root)).select("file_name", "line_no", "ID", F.col("Razón").alias("razon"), *numbers)
     scored = model.transform(landed).withColumn("probability", vector_to_array("probability")[1])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from cuadro.operators.tables import task_count
@@ -33,3 +34,11 @@ def test_cases_of_countries_are_counted_in_as_many_tasks_as_rows_need(spark, tab
     ranked = migration.main_countries(spark, tables)
     assert ", 14), REPARTITION_BY_NUM" in ranked._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, ranked.collect())) == [("destino", "Chile", 201, 200, 1), ("origen", "Siria", 201, 200, 1)]
+
+
+def test_the_model_of_landed_lines_trains_in_as_many_tasks_as_rows_need(spark, tables, monkeypatch):
+    fit, parts = Pipeline.fit, []
+    monkeypatch.setattr(migration, "task_count", lambda n: task_count(n, 2))
+    monkeypatch.setattr(Pipeline, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    assert migration.score_landed_lines(spark, tables).count() == 0
+    assert parts == [101]
