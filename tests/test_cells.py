@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from cuadro.operators.cells import find_cells
+from cuadro.operators.cells import find_cells, meet
 from cuadro.operators.density import connected_parts, dbscan
 from cuadro.operators.neighbors import nearest
 from tests.test_operators import _brute_dbscan
@@ -81,3 +81,10 @@ def test_density_clusters_when_many_points_share_a_value(spark, cell_rows):
 
 def test_connected_parts_start_at_their_first_point():
     assert connected_parts(np.array([[5.0], [1.0], [4.0], [2.0], [9.0]]), 1.0).tolist() == [0, 1, 0, 1, 4]
+
+
+def test_more_cells_make_more_tasks(spark):
+    """No task waits for the cells of another, however many rows there are."""
+    rows = spark.range(800).selectExpr("id", "id % 80 AS cell")
+    met = meet(rows, rows, lambda residents, visitors: visitors.select(["id"]), "id bigint")
+    assert met.rdd.getNumPartitions() == 10 and met.count() == 800
