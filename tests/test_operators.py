@@ -328,6 +328,16 @@ def test_grid_repulsion_is_close_to_all_pairs():
     assert np.abs(np.stack([rx, ry], axis=1) - push).max() < 0.05 * np.abs(push).max()
 
 
+def test_repulsion_within_a_part_of_the_map_equals_that_on_the_whole():
+    from cuadro.operators.manifold import Grid
+
+    y = np.random.default_rng(8).uniform(20, 26, (50, 2))
+    grid = Grid(np.full(2, -3.0), 128, 0.5)
+    part = grid.around(y)
+    assert part.nodes == 16
+    assert part.read(part.fields(part.charge(y)), y) == pytest.approx(grid.read(grid.fields(grid.charge(y)), y))
+
+
 def test_quantiles_when_a_bracket_stops_shrinking(spark):
     """Half of the rows share one value and the wanted rank lies at its edge."""
     from cuadro.operators.quantiles import order_statistics
