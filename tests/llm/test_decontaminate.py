@@ -28,6 +28,14 @@ def test_alignment_equals_the_plain_version():
     assert got == pytest.approx([align(a, b) for a, b in pairs])
 
 
+def test_only_words_of_the_benchmark_are_told_apart():
+    block = dc.ItemBlock([(1, "Straße nach_Norden"), (2, "don't go -- North")])
+    for text in ("Go north, dont stop: STRASSE straße", "ir al Norden — straße, nach-norden", "-- _", ""):
+        codes, read = dc.word_codes(text), block.read(text)
+        known = np.isin(codes, np.concatenate(block.codes))
+        assert (read == np.where(known, codes, dc.OTHER_WORD)).all()
+
+
 def test_no_alignment_exceeds_its_bound():
     draw = np.random.default_rng(4)
     for _ in range(300):
