@@ -78,6 +78,8 @@ def test_word_cache_forgets_and_stays_right():
     cache = WordCache(str.upper, most=3)
     assert [cache[w] for w in "abcabdefgabc"] == list("ABCABDEFGABC")
     assert len(cache) <= 3 and len(cache.old) <= 3
+    cache.forget()
+    assert not cache and not cache.old and cache["a"] == "A"
 
 
 @pytest.mark.parametrize("text", ODD)
