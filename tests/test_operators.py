@@ -6,11 +6,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cuadro.functions.columns import threshold_bands
-from cuadro.operators import cluster, dedupe, metrics
+from cuadro.operators import cluster, dedupe, metrics, pairwise
 from cuadro.operators.clean import CleanModel, fit_clean
 from cuadro.operators.density import dbscan
 from cuadro.operators.encode import frequency_index_table
@@ -429,3 +430,14 @@ def test_silhouette_sends_one_row_for_each_pair_of_row_and_block(spark, monkeypa
     monkeypatch.setattr(cluster, "block_tables", lambda *args: tables.append(join(*args)) or tables[-1])
     n, _ = cluster.silhouette(df, "id", "g", block_rows=30)
     assert n == 60 and tables[0].count() == 60 * 2
+
+
+def test_blocks_of_one_table_meet_once(spark):
+    rows = spark.range(60).withColumnRenamed("id", "row")
+
+    def meeting(left, right):
+        return left.select(["_lb", "_rb"]).slice(0, 1).append_column("n", pa.array([left.num_rows * right.num_rows]))
+
+    met = pairwise.block_tables(rows, rows, "row", meeting, "_lb int, _rb int, n bigint", 4, 4, True).collect()
+    assert sorted((r["_lb"], r["_rb"]) for r in met) == [(i, j) for i in range(4) for j in range(i, 4)]
+    assert sum(r["n"] * (1 + (r["_lb"] != r["_rb"])) for r in met) == 60 * 60
